@@ -25,13 +25,15 @@ def number_in_order(df: DataFrame, bucket: Column, order: Sequence[Column],
     ``order`` must be a total order up to rows that are interchangeable.
     """
     d = df.withColumn("__bucket", bucket)
-    sizes = d.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     w = Window.partitionBy("__bucket").orderBy(*order)
     numbered = d.withColumn("__rn", F.row_number().over(w))
     for name, expr in (extra or {}).items():
         numbered = numbered.withColumn(name, expr.over(w))
+    # Bucket sizes come from the numbered rows, so the input is shuffled into
+    # buckets once and both branches read that same exchange.
+    sizes = numbered.groupBy("__bucket").agg(F.max("__rn").alias("__n"))
+    before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     # The offsets table holds one row per bucket: a bounded broadcast.
     return (numbered.join(F.broadcast(offsets), "__bucket")
             .withColumn(out, (F.col("__offset") + F.col("__rn")).cast("long"))

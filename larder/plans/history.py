@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from larder import catalog
 from larder.config import AS_OF_TS, RUN_TS
 from larder.operators.scd2 import add_new_members, classify_changes, scd2_merge
-from larder.plans.silver import build_silver_products
-from larder.plans.staging import distinct_members as staged_members
+from larder.plans.warehouse import from_folder
 from larder.schemas import PRODUCT_TRACKED
 
 
@@ -116,26 +115,24 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_products(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The product history after merging the current silver products."""
-    return snapshot_product_history(_history(spark, folder),
-                                    build_silver_products(spark, folder, run_ts), run_ts)
+    return from_folder(spark, folder, run_ts).snap_products
 
 
 def snapshot_members(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The member history after adding newly seen members."""
-    history = catalog.read_table(spark, folder, "member_history")
-    return snapshot_member_history(history, staged_members(spark, folder, run_ts), run_ts)
+    return from_folder(spark, folder, run_ts).snap_members
 
 
 def snapshot_product_changes(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Audit list of a snapshot run: each id as new, changed, unchanged or absent."""
-    return product_changes(_history(spark, folder), build_silver_products(spark, folder, run_ts))
+    w = from_folder(spark, folder, run_ts)
+    return product_changes(w.product_history, w.silver_products)
 
 
 def snapshot_change_summary(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Counts of new, changed, unchanged and absent products, and history sizes."""
-    history = _history(spark, folder)
-    silver = build_silver_products(spark, folder, run_ts)
-    return change_summary(history, silver, snapshot_product_history(history, silver, run_ts))
+    w = from_folder(spark, folder, run_ts)
+    return change_summary(w.product_history, w.silver_products, w.snap_products)
 
 
 def product_as_of(spark: SparkSession, folder: str, instant: datetime = AS_OF_TS) -> DataFrame:

@@ -9,6 +9,7 @@ before building the next layer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -17,7 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder import catalog
 from larder.config import RUN_TS
-from larder.plans import dimensional, history, silver, staging
+from larder.operators.scd2 import add_new_members, scd2_merge
+from larder.plans import dimensional, silver, staging
+from larder.schemas import PRODUCT_TRACKED
+from larder.session import checkpoint_root
+
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def lazy(df: DataFrame, name: str) -> DataFrame:
+    """Leave a layer as a plan; every reader recomputes it."""
+    return df
+
+
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """Compute a layer once into the shared checkpoint folder and cut its lineage.
+
+    Layers read by several later steps (silver feeds staging, both histories
+    and the fact) would otherwise be recomputed by each reader, each time
+    with a shuffle of the raw table.  The checkpoint keeps the layer's
+    partitioning, so later joins on the same key need no new shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 @dataclass
@@ -26,10 +49,11 @@ class Warehouse:
     product_history: DataFrame
     member_history: DataFrame
     run_ts: datetime = RUN_TS
+    stage: Stage = lazy
 
     @cached_property
     def silver_products(self) -> DataFrame:
-        return silver.silver_products(self.raw, self.run_ts)
+        return self.stage(silver.silver_products(self.raw, self.run_ts), "silver_products")
 
     @cached_property
     def stg_brands(self) -> DataFrame:
@@ -61,11 +85,11 @@ class Warehouse:
 
     @cached_property
     def snap_products(self) -> DataFrame:
-        return history.snapshot_product_history(self.product_history, self.silver_products, self.run_ts)
+        return scd2_merge(self.product_history, self.silver_products, "id", PRODUCT_TRACKED, self.run_ts)
 
     @cached_property
     def snap_members(self) -> DataFrame:
-        return history.snapshot_member_history(self.member_history, self.distinct_members, self.run_ts)
+        return add_new_members(self.member_history, self.distinct_members, ["kind", "member"], self.run_ts)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -98,11 +122,16 @@ class Warehouse:
                                           self.bridges, self.member_dims)
 
 
-def from_folder(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> Warehouse:
-    """A refresh over the input tables of a catalog folder."""
+def from_folder(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
+                stage: Stage = checkpointed) -> Warehouse:
+    """A refresh over the input tables of a catalog folder.
+
+    Silver is computed once (``stage``) because every later layer reads it.
+    """
     return Warehouse(
         raw=catalog.read_table(spark, folder, "products_raw"),
         product_history=catalog.read_table(spark, folder, "product_history"),
         member_history=catalog.read_table(spark, folder, "member_history"),
         run_ts=run_ts,
+        stage=stage,
     )
