@@ -33,7 +33,7 @@ def backoff_base(status: Column, error: Column) -> Column:
 
 def backoff_seconds(status: Column, error: Column, attempt: Column) -> Column:
     """Seconds to wait after a failed attempt; ``base * 2**attempt``."""
-    return F.shiftleft(backoff_base(status, error), attempt.cast("int"))
+    return (backoff_base(status, error) * F.pow(F.lit(2), attempt)).cast("long")
 
 
 def is_failed_attempt(status: Column) -> Column:

@@ -140,6 +140,34 @@ fact AS (
                              ORDER BY fact_id) = 1)
 """
 
+# Page and crawl statements.
+
+FLATTEN_API_PAGES = """SELECT crawl_id, page, fetched_at, (pos - 1)::INT AS position,
+  json_extract_string(e, '$.id') id, json_extract_string(e, '$.code') code, json_extract_string(e, '$.product_name') product_name,
+  json_extract_string(e, '$.brands') brands, json_extract_string(e, '$.countries') countries, json_extract_string(e, '$.categories') categories,
+  json_extract_string(e, '$.ingredients_text') ingredients_text, json_extract_string(e, '$.nutriscore_grade') nutriscore_grade,
+  json_extract_string(e, '$.nutriments.energy_100g') energy_100g, json_extract_string(e, '$.nutriments.sugars_100g') sugars_100g
+FROM (SELECT crawl_id, page, fetched_at, unnest(json_extract(body, '$.products[*]')) AS e, generate_subscripts(json_extract(body, '$.products[*]'), 1) AS pos
+      FROM api_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY')
+"""
+
+FETCH_RETRY_SCHEDULE = """SELECT crawl_id, page, started_at, attempt, http_status, error,
+ (CASE WHEN http_status = 429 THEN 10 WHEN http_status IS NOT NULL THEN 5
+       WHEN error IN ('TimeoutError','ClientConnectorError') THEN 15 ELSE 5 END * (2 ** attempt))::BIGINT AS wait_s
+FROM fetch_attempts WHERE (http_status IS NULL OR http_status <> 200) AND attempt <= 6
+"""
+
+CLASSIFY_PAGE_BODIES = """SELECT crawl_id, page, fetched_at, http_status,
+ CASE WHEN body IS NULL THEN 'failed' WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'invalid_json'
+      WHEN json_type(body, '$.products') IS DISTINCT FROM 'ARRAY' THEN 'no_products'
+      WHEN json_array_length(body, '$.products') = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+ CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY' THEN json_array_length(body, '$.products') ELSE 0 END::INT AS product_count
+FROM api_pages
+"""
+
+RESUME_PENDING_PAGES = """SELECT DISTINCT crawl_id, page FROM api_pages a WHERE NOT EXISTS (SELECT 1 FROM crawl_manifest m WHERE m.crawl_id = a.crawl_id AND m.page = a.page)
+"""
+
 ORACLE = {
     "clean_raw_products": CLEAN_RAW_PRODUCTS,
     "build_silver_products": SILVER_PRODUCTS,
@@ -230,4 +258,8 @@ SELECT from_grade, to_grade, count(*) AS transitions FROM (
          row_number() OVER w AS rn
   FROM product_history WINDOW w AS (PARTITION BY id ORDER BY valid_from)
 ) t WHERE rn > 1 GROUP BY from_grade, to_grade""",
+    "flatten_api_pages": FLATTEN_API_PAGES,
+    "fetch_retry_schedule": FETCH_RETRY_SCHEDULE,
+    "classify_page_bodies": CLASSIFY_PAGE_BODIES,
+    "resume_pending_pages": RESUME_PENDING_PAGES,
 }
