@@ -148,7 +148,8 @@ FLATTEN_API_PAGES = """SELECT crawl_id, page, fetched_at, (pos - 1)::INT AS posi
   json_extract_string(e, '$.ingredients_text') ingredients_text, json_extract_string(e, '$.nutriscore_grade') nutriscore_grade,
   json_extract_string(e, '$.nutriments.energy_100g') energy_100g, json_extract_string(e, '$.nutriments.sugars_100g') sugars_100g
 FROM (SELECT crawl_id, page, fetched_at, unnest(json_extract(body, '$.products[*]')) AS e, generate_subscripts(json_extract(body, '$.products[*]'), 1) AS pos
-      FROM api_pages WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY')
+      FROM api_pages
+      WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY' ELSE false END)
 """
 
 FETCH_RETRY_SCHEDULE = """SELECT crawl_id, page, started_at, attempt, http_status, error,
@@ -168,6 +169,21 @@ FROM api_pages
 RESUME_PENDING_PAGES = """SELECT DISTINCT crawl_id, page FROM api_pages a WHERE NOT EXISTS (SELECT 1 FROM crawl_manifest m WHERE m.crawl_id = a.crawl_id AND m.page = a.page)
 """
 
+CRAWL_PAGES_TO_LANDING = """WITH p AS (SELECT DISTINCT crawl_id, page FROM api_pages a WHERE NOT EXISTS (SELECT 1 FROM crawl_manifest m WHERE m.crawl_id=a.crawl_id AND m.page=a.page)),
+l AS (SELECT crawl_id, page, body FROM api_pages QUALIFY row_number() OVER (PARTITION BY crawl_id, page ORDER BY fetched_at DESC)=1),
+b AS (SELECT p.crawl_id, p.page, l.body FROM p JOIN l USING (crawl_id, page) WHERE CASE WHEN json_valid(l.body) THEN json_type(l.body)='OBJECT' AND json_type(l.body,'$.products')='ARRAY' ELSE false END),
+e AS (SELECT crawl_id, page, unnest(json_extract(body, '$.products[*]')) AS e, generate_subscripts(json_extract(body, '$.products[*]'), 1) AS pos FROM b)
+SELECT crawl_id, page, (pos-1)::INT AS position,
+  nullif(json_extract_string(e, '$.id'),'') id, nullif(json_extract_string(e, '$.code'),'') code, nullif(json_extract_string(e, '$.product_name'),'') product_name,
+  nullif(json_extract_string(e, '$.brands'),'') brands, nullif(json_extract_string(e, '$.countries'),'') countries, nullif(json_extract_string(e, '$.categories'),'') categories,
+  nullif(json_extract_string(e, '$.ingredients_text'),'') ingredients_text, nullif(json_extract_string(e, '$.nutriscore_grade'),'') nutriscore_grade,
+  nullif(json_extract_string(e, '$.nutriments.energy_100g'),'') energy_100g, nullif(json_extract_string(e, '$.nutriments.sugars_100g'),'') sugars_100g
+FROM e
+"""
+
+LIST_STAGED_FILES = """SELECT path, length, modified_at FROM landed_files WHERE regexp_full_match(path, '.*product_part_.*\.csv')
+"""
+
 ORACLE = {
     "clean_raw_products": CLEAN_RAW_PRODUCTS,
     "build_silver_products": SILVER_PRODUCTS,
@@ -262,4 +278,6 @@ SELECT from_grade, to_grade, count(*) AS transitions FROM (
     "fetch_retry_schedule": FETCH_RETRY_SCHEDULE,
     "classify_page_bodies": CLASSIFY_PAGE_BODIES,
     "resume_pending_pages": RESUME_PENDING_PAGES,
+    "crawl_pages_to_landing": CRAWL_PAGES_TO_LANDING,
+    "list_staged_files": LIST_STAGED_FILES,
 }
