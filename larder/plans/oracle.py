@@ -181,7 +181,7 @@ SELECT crawl_id, page, (pos-1)::INT AS position,
 FROM e
 """
 
-LIST_STAGED_FILES = """SELECT path, length, modified_at FROM landed_files WHERE regexp_full_match(path, '.*product_part_.*\.csv')
+LIST_STAGED_FILES = r"""SELECT path, length, modified_at FROM landed_files WHERE regexp_full_match(path, '.*product_part_.*\.csv')
 """
 
 ORACLE = {
