@@ -167,10 +167,35 @@ LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField(
 
 
 def load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None = None) -> DataFrame:
+    """The files loaded so far: the seed log plus this loader's log (one folder per batch)."""
     own = _read_or_empty(spark, state.log_path, LOG_SCHEMA)
     return own if seed is None else seed.select(*LOG_SCHEMA.fieldNames()).unionByName(own)
 
 
+def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFrame,
+                loaded_at: datetime) -> None:
+    """Write one batch: accepted rows, quarantined rows, then the log of its files.
+
+    Each goes to the batch's own partition folder, replaced as a whole, so
+    writing the same batch again gives the same tables.
+    """
+    raw_dir = f"{state.raw_path}/_batch_id={batch_id}"
+    (typed.where("accepted")
+     .select(*PRODUCT_FIELDS, F.col("path").alias("_source_file"),
+             (F.col("record_no") - 1).alias("_ingest_seq"))
+     .write.mode("overwrite").parquet(raw_dir))
+    (typed.where(~F.col("accepted"))
+     .select("path", "record_no", F.concat(F.lit("not a number: "), F.col("reject_column")).alias("reason"),
+             *TEXT_FIELDS)
+     .write.mode("overwrite").parquet(f"{state.quarantine_path}/_batch_id={batch_id}"))
+    counts = typed.sparkSession.read.parquet(raw_dir).groupBy(F.col("_source_file").alias("path")) \
+        .agg(F.count(F.lit(1)).alias("rows_loaded"))
+    (files.select("path").distinct().join(counts, "path", "left")
+     .select("path", F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
+             F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
+     .write.mode("overwrite").parquet(f"{state.log_path}/batch_id={batch_id}"))
+
+
 def recover_load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None,
                      loaded_at: datetime) -> None:
     """Log files whose batch reached the raw table or quarantine but not the log."""
@@ -187,7 +212,7 @@ def recover_load_log(spark: SparkSession, state: LoadState, seed: DataFrame | No
     if missing.take(1):
         (missing.select("path", "batch_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
                         F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
-         .write.mode("append").parquet(state.log_path))
+         .write.mode("append").partitionBy("batch_id").parquet(state.log_path))
 
 
 def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id: int,
@@ -202,33 +227,20 @@ def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id:
     """
     loaded_at = loaded_at or datetime.now(timezone.utc)
     recover_load_log(spark, state, seed_log, loaded_at)
+    log = load_log(spark, state, seed_log)
     listing = listing if listing is not None else landing.list_files(spark, landing_root)
-    new = (landing.staged_files(listing, pattern).select("path")
-           .join(load_log(spark, state, seed_log).select("path"), "path", "left_anti"))
+    new = landing.staged_files(listing, pattern).select("path").join(log.select("path"), "path", "left_anti")
     # File names only: bounded by the files of one load, as Spark's own file listing is.
     paths = sorted(r["path"] for r in new.collect())
     if not paths:
         return appended_rows(spark, state, batch_id, empty=True)
+    if log.where(F.col("batch_id") == batch_id).limit(1).count():
+        raise ValueError(f"batch {batch_id} was already loaded; batch ids are never reused")
 
     records = landing.read_records(spark, landing_root, paths)
     typed = landing.tolerant_types(landing.data_records(records))
-    bdir = f"_batch_id={batch_id}"
-    (typed.where("accepted")
-     .select(*PRODUCT_FIELDS, F.col("path").alias("_source_file"),
-             (F.col("record_no") - 1).alias("_ingest_seq"))
-     .write.mode("overwrite").parquet(f"{state.raw_path}/{bdir}"))
-    (typed.where(~F.col("accepted"))
-     .select("path", "record_no", F.concat(F.lit("not a number: "), F.col("reject_column")).alias("reason"),
-             *TEXT_FIELDS)
-     .write.mode("overwrite").parquet(f"{state.quarantine_path}/{bdir}"))
-    appended = spark.read.parquet(f"{state.raw_path}/{bdir}")
-    counts = appended.groupBy(F.col("_source_file").alias("path")).agg(F.count(F.lit(1)).alias("rows_loaded"))
-    log = (spark.createDataFrame([(p,) for p in paths], "path string")
-           .join(counts, "path", "left")
-           .select("path", F.lit(batch_id).cast("long").alias("batch_id"),
-                   F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-                   F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded")))
-    log.write.mode("append").parquet(state.log_path)
+    files = spark.createDataFrame([(p,) for p in paths], "path string")
+    write_batch(typed, state, batch_id, files, loaded_at)
     return appended_rows(spark, state, batch_id)
 
 
