@@ -13,10 +13,6 @@ TABLES = ["products_raw", "api_pages", "fetch_attempts", "crawl_manifest", "land
           "load_log", "product_history", "member_history"]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
