@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RUN_TS
+from larder.functions import text
 from larder.plans.silver import silver_candidates
 from larder.plans.warehouse import from_folder
 from larder.schemas import LINEAGE_FIELDS
@@ -38,7 +39,9 @@ def earlier_grades(raw: DataFrame) -> DataFrame:
     Two grouped aggregates and a join, all combined map-side, so an id with
     a very large number of raw rows costs no more than one row per map task.
     """
-    cands = silver_candidates(raw).select("id", "nutriscore_grade", F.struct(*LINEAGE_FIELDS).alias("pos"))
+    cands = silver_candidates(raw).select(F.col("__id").alias("id"),
+                                          text.clean_grade("nutriscore_grade").alias("nutriscore_grade"),
+                                          F.struct(*LINEAGE_FIELDS).alias("pos"))
     kept = cands.groupBy("id").agg(F.max("pos").alias("kept_pos"))
     older = (cands.where(F.col("nutriscore_grade").isNotNull()).join(kept, "id")
              .where(F.col("pos") != F.col("kept_pos")))

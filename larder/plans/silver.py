@@ -4,6 +4,11 @@ Filtering comes before deduplication, so a newer raw row whose name is blank
 never hides an older valid row.  Dedup keeps, per cleaned id, the row with the
 greatest ``(_batch_id, _source_file, _ingest_seq)``: the last load batch, then
 the landing file, then the position in it.
+
+Only the id and the name are needed to filter and deduplicate, and both are
+short, so only they are cleaned before the shuffle.  The other columns (long
+ingredient texts among them) are cleaned after it, on the one row kept per
+product rather than on every raw copy.
 """
 
 from __future__ import annotations
@@ -20,12 +25,12 @@ from larder.operators.dedup import newest_per_key
 from larder.schemas import LINEAGE_FIELDS, PRODUCT_FIELDS
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """Apply the silver rules field by field; no filtering, lineage kept."""
-    return raw.select(
-        text.clean_id("id").alias("id"),
+def cleaned_columns(id_col: str = "id", name_col: str = "product_name") -> list:
+    """The ten silver columns from raw ones; id and name may come pre-cleaned."""
+    return [
+        (F.col(id_col) if id_col != "id" else text.clean_id("id")).alias("id"),
         text.clean_code("code").alias("code"),
-        text.clean_name("product_name").alias("product_name"),
+        (F.col(name_col) if name_col != "product_name" else text.clean_name("product_name")).alias("product_name"),
         text.clean_label_list("brands").alias("brands"),
         text.clean_country_list("countries").alias("countries"),
         text.clean_label_list("categories").alias("categories"),
@@ -33,26 +38,33 @@ def clean_products(raw: DataFrame) -> DataFrame:
         text.clean_grade("nutriscore_grade").alias("nutriscore_grade"),
         text.valid_energy("energy_100g").alias("energy_100g"),
         text.valid_sugars("sugars_100g").alias("sugars_100g"),
-        *LINEAGE_FIELDS,
-    )
+    ]
+
+
+def clean_products(raw: DataFrame) -> DataFrame:
+    """Apply the silver rules field by field; no filtering, lineage kept."""
+    return raw.select(*cleaned_columns(), *LINEAGE_FIELDS)
 
 
 def silver_candidates(raw: DataFrame) -> DataFrame:
-    """Cleaned raw rows that pass both name filters (before and after cleaning)."""
+    """Raw rows that pass both name filters, with cleaned ``__id`` and ``__name`` added."""
     named = raw.where(~text.is_blank("product_name"))
-    return clean_products(named).where(F.col("product_name") != "")
+    keyed = named.select("*", text.clean_id("id").alias("__id"),
+                         text.clean_name("product_name").alias("__name"))
+    return keyed.where(F.col("__name") != "")
 
 
 def silver_products(raw: DataFrame, run_ts: datetime = RUN_TS, keep_lineage: bool = False) -> DataFrame:
     """One current row per cleaned id, stamped ``loaded_at = run_ts``."""
-    newest = newest_per_key(silver_candidates(raw), ["id"], LINEAGE_FIELDS)
+    newest = newest_per_key(silver_candidates(raw), ["__id"], LINEAGE_FIELDS)
     extra = LINEAGE_FIELDS if keep_lineage else []
-    return newest.select(*PRODUCT_FIELDS, F.lit(run_ts).cast("timestamp").alias("loaded_at"), *extra)
+    return newest.select(*cleaned_columns("__id", "__name"),
+                         F.lit(run_ts).cast("timestamp").alias("loaded_at"), *extra)
 
 
 def lineage(raw: DataFrame) -> DataFrame:
     """Per silver id: the winning raw row's location and the candidates it beat."""
-    cands = silver_candidates(raw)
+    cands = silver_candidates(raw).select(F.col("__id").alias("id"), *LINEAGE_FIELDS)
     newest = F.max(F.struct(*LINEAGE_FIELDS))
     return (cands.groupBy("id")
             .agg(newest.alias("w"), F.count(F.lit(1)).alias("candidate_rows"))

@@ -21,7 +21,7 @@ from larder.config import RUN_TS
 from larder.operators.scd2 import add_new_members, scd2_merge
 from larder.plans import dimensional, silver, staging
 from larder.schemas import PRODUCT_TRACKED
-from larder.session import checkpoint_root
+from larder.session import new_work_dir
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
@@ -32,15 +32,17 @@ def lazy(df: DataFrame, name: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame, name: str) -> DataFrame:
-    """Compute a layer once into the shared checkpoint folder and cut its lineage.
+    """Compute a layer once into a new folder under the shared checkpoint root; read it back.
 
     Layers read by several later steps (silver feeds staging, both histories
     and the fact) would otherwise be recomputed by each reader, each time
-    with a shuffle of the raw table.  The checkpoint keeps the layer's
-    partitioning, so later joins on the same key need no new shuffle.
+    with a shuffle of the raw table.  Writing Parquet computes the layer
+    exactly once (a reliable RDD checkpoint would compute it twice) and gives
+    later plans file statistics for their join choices.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 @dataclass
