@@ -280,4 +280,8 @@ SELECT from_grade, to_grade, count(*) AS transitions FROM (
     "resume_pending_pages": RESUME_PENDING_PAGES,
     "crawl_pages_to_landing": CRAWL_PAGES_TO_LANDING,
     "list_staged_files": LIST_STAGED_FILES,
+    "energy_unit_suspects": WAREHOUSE_CTES + """
+SELECT id AS product_id, product_name, energy_100g, round(energy_100g / 4.184, 1) AS kcal_if_kj,
+       energy_100g / 4.184 <= 900 AS plausible_as_kj
+FROM silver WHERE energy_100g > 900""",
 }

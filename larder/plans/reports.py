@@ -144,3 +144,21 @@ def nutrition_completeness_by_country(spark: SparkSession, folder: str,
 def same_name_brand_groups(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Likely duplicate products: different ids with the same name and brands."""
     return name_brand_groups(from_folder(spark, folder, run_ts).silver_products)
+
+
+# Pure fat holds about 900 kcal per 100 g, so no food can exceed it; kilojoules per kilocalorie.
+MAX_KCAL_PER_100G = 900.0
+KJ_PER_KCAL = 4.184
+
+
+def kj_suspects(silver: DataFrame, bound: float = MAX_KCAL_PER_100G) -> DataFrame:
+    """Products whose energy is too high for kcal, with the kcal value if it were kJ."""
+    return (silver.where(F.col("energy_100g") > bound)
+            .select(F.col("id").alias("product_id"), "product_name", "energy_100g",
+                    F.round(F.col("energy_100g") / KJ_PER_KCAL, 1).alias("kcal_if_kj"),
+                    (F.col("energy_100g") / KJ_PER_KCAL <= bound).alias("plausible_as_kj")))
+
+
+def energy_unit_suspects(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """Silver products whose energy looks recorded in kJ rather than kcal."""
+    return kj_suspects(from_folder(spark, folder, run_ts).silver_products)

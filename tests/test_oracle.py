@@ -44,6 +44,7 @@ QUERIES = {
     "resume_pending_pages": crawl.resume_pending_pages,
     "crawl_pages_to_landing": ingest.crawl_pages_to_landing,
     "list_staged_files": ingest.list_staged_files,
+    "energy_unit_suspects": reports.energy_unit_suspects,
 }
 
 
