@@ -184,6 +184,153 @@ FROM e
 LIST_STAGED_FILES = r"""SELECT path, length, modified_at FROM landed_files WHERE regexp_full_match(path, '.*product_part_.*\.csv')
 """
 
+# Raw, silver and history statements.
+
+SILVER_CANDIDATES = f"""
+SELECT *, coalesce(trim(id, ' '), '') AS key_id FROM products_raw
+WHERE product_name IS NOT NULL AND trim(product_name, ' ') <> ''
+  AND coalesce(trim(regexp_replace(regexp_replace({fold('product_name')}, '[^a-zA-Z0-9{WS}\\-]', '', 'g'), '[{WS}]+', ' ', 'g'), ' '), '') <> ''
+"""
+
+SILVER_LINEAGE = f"""
+SELECT key_id AS id, arg_max(_batch_id, (_batch_id, _source_file, _ingest_seq)) AS _batch_id,
+       arg_max(_source_file, (_batch_id, _source_file, _ingest_seq)) AS _source_file,
+       arg_max(_ingest_seq, (_batch_id, _source_file, _ingest_seq)) AS _ingest_seq,
+       count(*) AS candidate_rows
+FROM ({SILVER_CANDIDATES}) c GROUP BY key_id
+"""
+
+MEASURE_VALIDATION_SUMMARY = f"""
+SELECT count(*) AS total_rows,
+  count(*) FILTER (WHERE r.product_name IS NULL OR trim(r.product_name, ' ') = '') AS blank_names,
+  count(*) FILTER (WHERE NOT (r.product_name IS NULL OR trim(r.product_name, ' ') = '') AND c.product_name = '') AS emptied_names,
+  count(*) FILTER (WHERE r.nutriscore_grade IS NOT NULL AND c.nutriscore_grade IS NULL) AS invalid_grades,
+  count(*) FILTER (WHERE r.energy_100g IS NOT NULL AND r.energy_100g <= 0) AS energy_nulled,
+  count(*) FILTER (WHERE r.sugars_100g IS NOT NULL AND r.sugars_100g < 0) AS sugars_nulled,
+  count(*) FILTER (WHERE r.energy_100g IS NULL) AS missing_energy,
+  count(*) FILTER (WHERE r.sugars_100g IS NULL) AS missing_sugars
+FROM (SELECT *, row_number() OVER () AS rn FROM products_raw) r
+JOIN (SELECT {_clean_columns()}, row_number() OVER () AS rn FROM products_raw) c USING (rn)
+"""
+
+RAW_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS total, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       {"count(*) FILTER (WHERE trim(" + c + ", ' ') = '')" if c not in ('energy_100g', 'sugars_100g') else "0::BIGINT"} AS blanks,
+       count(DISTINCT {c}) AS distinct_values FROM products_raw"""
+    for c in ["id", "code", "product_name", "brands", "countries", "categories", "ingredients_text",
+              "nutriscore_grade", "energy_100g", "sugars_100g"])
+
+LATEST_RAW_PER_PRODUCT = """
+SELECT coalesce(trim(id, ' '), '') AS product_key, * FROM products_raw
+QUALIFY row_number() OVER (PARTITION BY coalesce(trim(id, ' '), '')
+                           ORDER BY _batch_id DESC, _source_file DESC, _ingest_seq DESC) = 1
+"""
+
+RAW_DUPLICATE_ROWS = """
+SELECT _batch_id, _source_file, _ingest_seq, count(*) AS copies FROM products_raw
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+PRODUCT_CHANGE_LOG = """
+SELECT id, valid_from AS changed_at,
+       code IS DISTINCT FROM p_code AS code_changed, product_name IS DISTINCT FROM p_name AS name_changed,
+       ingredients_text IS DISTINCT FROM p_ing AS ingredients_changed,
+       nutriscore_grade IS DISTINCT FROM p_grade AS grade_changed
+FROM (SELECT *, lag(code) OVER w AS p_code, lag(product_name) OVER w AS p_name,
+             lag(ingredients_text) OVER w AS p_ing, lag(nutriscore_grade) OVER w AS p_grade,
+             row_number() OVER w AS rn
+      FROM product_history WINDOW w AS (PARTITION BY id ORDER BY valid_from)) t
+WHERE rn > 1
+"""
+
+HISTORY_INTEGRITY_CHECK = """
+WITH h AS (SELECT *, row_number() OVER () AS rid FROM product_history),
+pairs AS (
+  SELECT a.id, count(*) AS n_overlaps FROM h a JOIN h b ON a.id = b.id AND a.rid < b.rid
+  WHERE (a.valid_to IS NULL OR a.valid_to > a.valid_from) AND (b.valid_to IS NULL OR b.valid_to > b.valid_from)
+    AND (b.valid_to IS NULL OR a.valid_from < b.valid_to) AND (a.valid_to IS NULL OR b.valid_from < a.valid_to)
+  GROUP BY a.id),
+per AS (SELECT id, count(*) FILTER (WHERE valid_to IS NULL) AS open_versions,
+               count(*) FILTER (WHERE valid_to <= valid_from) AS empty_intervals FROM h GROUP BY id)
+SELECT per.id, open_versions, coalesce(n_overlaps, 0) AS "overlaps", empty_intervals
+FROM per LEFT JOIN pairs USING (id)
+WHERE open_versions <> 1 OR coalesce(n_overlaps, 0) > 0 OR empty_intervals > 0
+"""
+
+MEMBER_SPELLING_VARIANTS = " UNION ALL ".join(
+    f"""SELECT kind, member, spelling, count(*) AS occurrences FROM (
+      SELECT '{kind}' AS kind, trim(e, ' ') AS spelling,
+             {member} AS member
+      FROM products_raw, unnest(string_split({col}, ',')) AS t(e)
+      WHERE {col} IS NOT NULL AND trim(e, ' ') <> '') s
+    WHERE member <> '' GROUP BY ALL"""
+    for kind, col, member in [
+        ("brand", "brands", f"trim(regexp_replace({fold('lower(trim(e, chr(32)))')}, '[^a-z0-9,{WS}\\-]', '', 'g'), ' ')"),
+        ("category", "categories", f"trim(regexp_replace({fold('lower(trim(e, chr(32)))')}, '[^a-z0-9,{WS}\\-]', '', 'g'), ' ')"),
+        ("country", "countries", f"trim(regexp_replace(upper(trim(e, chr(32))), '[^A-Z0-9,{WS}\\-]', '', 'g'), ' ')"),
+    ])
+
+# Crawl and load monitoring statements.
+
+CRAWL_COVERAGE = """
+WITH p AS (SELECT crawl_id, page, count(*) AS fetches, bool_or(body IS NOT NULL) AS ok FROM api_pages GROUP BY ALL),
+m AS (SELECT DISTINCT crawl_id, page FROM crawl_manifest)
+SELECT crawl_id, sum(fetches)::BIGINT AS fetches, count(*) AS pages_attempted,
+       count(*) FILTER (WHERE NOT ok) AS pages_failed, count(m.page) AS pages_committed,
+       count(*) - count(m.page) AS pages_pending
+FROM p LEFT JOIN m USING (crawl_id, page) GROUP BY crawl_id
+"""
+
+PAGE_FETCH_SUMMARY = """
+WITH p AS (SELECT crawl_id, page, count(*) AS fetches, bool_or(body IS NOT NULL) AS succeeded FROM api_pages GROUP BY ALL),
+a AS (SELECT crawl_id, page, count(*) AS attempts, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+             count(*) FILTER (WHERE http_status >= 500) AS server_errors,
+             count(*) FILTER (WHERE http_status IS NULL) AS network_errors,
+             sum(CASE WHEN (http_status IS NULL OR http_status <> 200) AND attempt <= 6 THEN
+                 (CASE WHEN http_status = 429 THEN 10 WHEN http_status IS NOT NULL THEN 5
+                       WHEN error IN ('TimeoutError','ClientConnectorError') THEN 15 ELSE 5 END * (2 ** attempt))::BIGINT
+                 ELSE 0 END)::BIGINT AS backoff_s
+      FROM fetch_attempts GROUP BY ALL)
+SELECT crawl_id, page, fetches, coalesce(attempts, 0) AS attempts, coalesce(rate_limited, 0) AS rate_limited,
+       coalesce(server_errors, 0) AS server_errors, coalesce(network_errors, 0) AS network_errors,
+       succeeded, coalesce(backoff_s, 0)::BIGINT AS backoff_s
+FROM p LEFT JOIN a USING (crawl_id, page)
+"""
+
+FETCH_LATENCY_BY_CRAWL = """
+SELECT crawl_id, count(*) AS attempts, count(*) FILTER (WHERE http_status = 200) AS ok_attempts,
+       avg(elapsed_ms) FILTER (WHERE http_status = 200) AS mean_ok_ms, max(elapsed_ms) AS max_ms,
+       count(*) FILTER (WHERE error = 'TimeoutError') AS timeouts, min(started_at) AS first_start,
+       max(started_at) AS last_start
+FROM fetch_attempts GROUP BY crawl_id
+"""
+
+LOAD_RECONCILIATION = """
+WITH l AS (SELECT path, batch_id, max(rows_loaded) AS logged_rows FROM load_log GROUP BY ALL),
+r AS (SELECT _source_file AS path, _batch_id AS batch_id, count(*) AS raw_rows FROM products_raw GROUP BY ALL)
+SELECT coalesce(l.path, r.path) AS path, coalesce(l.batch_id, r.batch_id) AS batch_id, l.logged_rows,
+       coalesce(r.raw_rows, 0) AS raw_rows,
+       CASE WHEN l.path IS NULL THEN 'unlogged' WHEN l.logged_rows IS NULL THEN 'unknown'
+            WHEN l.logged_rows = coalesce(r.raw_rows, 0) THEN 'match' ELSE 'mismatch' END AS status
+FROM l FULL OUTER JOIN r ON l.path = r.path AND l.batch_id = r.batch_id
+"""
+
+PAGE_SCHEMA_DRIFT = """
+WITH objs AS (
+  SELECT row_number() OVER () AS oid, e FROM (
+    SELECT unnest(json_extract(body, '$.products[*]')) AS e FROM api_pages
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.products') = 'ARRAY' ELSE false END)),
+paths AS (
+  SELECT oid, unnest(json_keys(e)) AS key_path FROM objs WHERE json_type(e) = 'OBJECT'
+  UNION
+  SELECT oid, 'nutriments.' || unnest(json_keys(e, '$.nutriments')) FROM objs
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.nutriments') = 'OBJECT')
+SELECT key_path, count(DISTINCT oid) AS objects FROM paths
+WHERE key_path NOT IN ('id','code','product_name','brands','countries','categories','ingredients_text',
+                       'nutriscore_grade','nutriments','nutriments.energy_100g','nutriments.sugars_100g')
+GROUP BY key_path
+"""
+
 ORACLE = {
     "clean_raw_products": CLEAN_RAW_PRODUCTS,
     "build_silver_products": SILVER_PRODUCTS,
@@ -284,4 +431,62 @@ SELECT from_grade, to_grade, count(*) AS transitions FROM (
 SELECT id AS product_id, product_name, energy_100g, round(energy_100g / 4.184, 1) AS kcal_if_kj,
        energy_100g / 4.184 <= 900 AS plausible_as_kj
 FROM silver WHERE energy_100g > 900""",
+    "silver_lineage": SILVER_LINEAGE,
+    "measure_validation_summary": MEASURE_VALIDATION_SUMMARY,
+    "raw_column_profile": RAW_COLUMN_PROFILE,
+    "latest_raw_per_product": LATEST_RAW_PER_PRODUCT,
+    "raw_duplicate_rows": RAW_DUPLICATE_ROWS,
+    "product_change_log": PRODUCT_CHANGE_LOG,
+    "history_integrity_check": HISTORY_INTEGRITY_CHECK,
+    "member_spelling_variants": MEMBER_SPELLING_VARIANTS,
+    "crawl_coverage": CRAWL_COVERAGE,
+    "page_fetch_summary": PAGE_FETCH_SUMMARY,
+    "fetch_latency_by_crawl": FETCH_LATENCY_BY_CRAWL,
+    "load_reconciliation": LOAD_RECONCILIATION,
+    "page_schema_drift": PAGE_SCHEMA_DRIFT,
+    "same_name_brand_groups": WAREHOUSE_CTES + """
+SELECT product_name, brands, count(*) AS products, min(id) AS first_id FROM silver
+GROUP BY product_name, brands HAVING count(*) >= 2""",
+    "nutrition_completeness_by_country": WAREHOUSE_CTES + """
+SELECT b.country_code, count(DISTINCT s.id) AS products,
+       count(DISTINCT s.id) FILTER (WHERE s.energy_100g IS NULL) AS missing_energy,
+       count(DISTINCT s.id) FILTER (WHERE s.sugars_100g IS NULL) AS missing_sugars,
+       count(DISTINCT s.id) FILTER (WHERE s.nutriscore_grade IS NULL) AS missing_grade
+FROM silver s LEFT JOIN bridge_country b ON s.id = b.product_id GROUP BY b.country_code""",
+    "brand_portfolio": WAREHOUSE_CTES + """
+SELECT b.brand_name, count(DISTINCT b.product_id) AS products,
+       (SELECT count(DISTINCT c.category_name) FROM bridge_brand b2 JOIN bridge_category c USING (product_id) WHERE b2.brand_name = b.brand_name) AS categories,
+       (SELECT count(DISTINCT k.country_code) FROM bridge_brand b3 JOIN bridge_country k USING (product_id) WHERE b3.brand_name = b.brand_name) AS countries,
+       count(DISTINCT b.product_id) FILTER (WHERE s.nutriscore_grade IS NOT NULL) AS graded_products,
+       avg(s.energy_100g) AS avg_energy
+FROM bridge_brand b JOIN silver s ON s.id = b.product_id GROUP BY b.brand_name""",
+    "fact_denormalized": WAREHOUSE_CTES + """
+SELECT f.fact_id, p.product_id, p.product_name, b.brand_name, c.category_name, k.country_code,
+       f.energy_100g, f.sugars_100g, f.nutriscore_grade
+FROM fact f
+LEFT JOIN dim_product p ON p.product_sk = f.product_sk AND p.is_current
+LEFT JOIN dim_brand b ON b.brand_sk = f.brand_sk AND b.is_current
+LEFT JOIN dim_category c ON c.category_sk = f.category_sk AND c.is_current
+LEFT JOIN dim_country k ON k.country_sk = f.country_sk AND k.is_current""",
+    "snapshot_product_changes": WAREHOUSE_CTES + """
+SELECT coalesce(s.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'new' WHEN s.id IS NULL THEN 'absent'
+            WHEN o.code IS NOT DISTINCT FROM s.code AND o.product_name IS NOT DISTINCT FROM s.product_name
+             AND o.ingredients_text IS NOT DISTINCT FROM s.ingredients_text
+             AND o.nutriscore_grade IS NOT DISTINCT FROM s.nutriscore_grade THEN 'unchanged' ELSE 'changed' END AS change_kind,
+       o.nutriscore_grade AS old_grade, s.nutriscore_grade AS new_grade
+FROM (SELECT DISTINCT id, code, product_name, ingredients_text, nutriscore_grade FROM open_rows) o
+FULL OUTER JOIN silver s ON o.id = s.id""",
+    "snapshot_change_summary": WAREHOUSE_CTES + """
+, kinds AS (
+  SELECT CASE WHEN o.id IS NULL THEN 'new' WHEN s.id IS NULL THEN 'absent'
+            WHEN o.code IS NOT DISTINCT FROM s.code AND o.product_name IS NOT DISTINCT FROM s.product_name
+             AND o.ingredients_text IS NOT DISTINCT FROM s.ingredients_text
+             AND o.nutriscore_grade IS NOT DISTINCT FROM s.nutriscore_grade THEN 'unchanged' ELSE 'changed' END AS k
+  FROM (SELECT DISTINCT id, code, product_name, ingredients_text, nutriscore_grade FROM open_rows) o
+  FULL OUTER JOIN silver s ON o.id = s.id)
+SELECT count(*) FILTER (WHERE k = 'new') AS new_products, count(*) FILTER (WHERE k = 'changed') AS changed_products,
+       count(*) FILTER (WHERE k = 'unchanged') AS unchanged_products, count(*) FILTER (WHERE k = 'absent') AS absent_products,
+       (SELECT count(*) FROM product_history) AS history_rows_before, (SELECT count(*) FROM snap_products) AS history_rows_after
+FROM kinds""",
 }
