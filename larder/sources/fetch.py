@@ -79,3 +79,22 @@ def recorded_fetch(recorded: DataFrame) -> Callable[[DataFrame], DataFrame]:
     def fetch(pages: DataFrame) -> DataFrame:
         return pages.select("crawl_id", "page").join(latest, ["crawl_id", "page"], "left")
     return fetch
+
+
+def http_transport(url_template: str, timeout_s: float = 180.0) -> Transport:
+    """A transport that GETs ``url_template.format(page=..., crawl_id=...)`` with the standard library."""
+    def get(crawl_id: str, page: int) -> tuple:
+        import urllib.error
+        import urllib.request
+        url = url_template.format(page=page, crawl_id=crawl_id)
+        request = urllib.request.Request(url, headers={"User-Agent": "larder-crawler"})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout_s) as response:
+                return response.status, response.read().decode("utf-8"), None
+        except urllib.error.HTTPError as exc:
+            return exc.code, None, None
+        except TimeoutError:
+            return None, None, "TimeoutError"
+        except (urllib.error.URLError, ConnectionError):
+            return None, None, "ClientConnectorError"
+    return get

@@ -23,7 +23,11 @@ from larder.schemas import PRODUCT_FIELDS
 from larder.sources import landing
 
 
-def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = 1,
+# Files taken per micro-batch: enough to keep every core busy, few enough to bound a batch.
+FILES_PER_BATCH = 1000
+
+
+def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = FILES_PER_BATCH,
                    name_glob: str = "product_part_*.csv") -> DataFrame:
     """Records of new landing files, with their file and scan position."""
     reader = (spark.readStream.schema(landing.RECORD_SCHEMA).options(**landing.READ_OPTIONS)
@@ -52,7 +56,7 @@ def load_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, state:
 
 def start_load(spark: SparkSession, landing_root: str, state: LoadState, checkpoint_dir: str,
                seed_log: DataFrame | None = None, first_batch_id: int = LOAD_BATCH_ID,
-               pattern: str = STAGED_FILE_PATTERN, files_per_batch: int | None = 1,
+               pattern: str = STAGED_FILE_PATTERN, files_per_batch: int | None = FILES_PER_BATCH,
                available_now: bool = True, loaded_at: datetime | None = None) -> StreamingQuery:
     """Start the loading query; with ``available_now`` it stops once every file is loaded."""
     def each(batch: DataFrame, epoch: int) -> None:

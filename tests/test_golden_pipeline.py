@@ -72,3 +72,15 @@ def test_column_checks_pass(wh):
     checks = monitoring.column_checks_of(monitoring.warehouse_tables(wh))
     assert checks.count() == 12
     assert checks.where(~F.col("passed")).count() == 0
+
+
+def test_hot_key_keeps_results_whole(spark):
+    # Invented rows: a third of the table shares the missing id, spread over many batches.
+    hot = [(None, None, f"Name {i}", "Hot", None, None, None, "b", float(i + 1), 1.0) for i in range(300)]
+    rest = [(str(i), None, f"P {i}", "Cold", None, None, None, "a", 1.0, 1.0) for i in range(600)]
+    raw = raw_frame(spark, rest + hot)
+    wh = Warehouse(raw, empty_product_history(spark), empty_member_history(spark), RUN)
+    blank = wh.silver_products.where("id = ''").collect()
+    assert len(blank) == 1 and blank[0].product_name == "Name 299"
+    assert wh.silver_products.count() == 601
+    assert wh.fact_nutrition.count() == 601

@@ -31,6 +31,12 @@ def test_reports_prune_columns_and_push_filters(spark, data_dir):
     assert "ReadSchema: struct<id:string,_batch_id:bigint,_source_file:string,_ingest_seq:bigint>" in profile
 
 
+def test_silver_limits_each_key_before_the_shuffle(spark, data_dir):
+    from larder.plans import silver
+    text = plan(silver.build_silver_products(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in text and "Partial" in text and "Final" in text
+
+
 def test_page_flattening_needs_no_shuffle(spark, data_dir):
     text = plan(crawl.flatten_api_pages(spark, os.path.join(data_dir, "sf0.001")))
     assert "Exchange" not in text and "PythonUDF" not in text
