@@ -8,7 +8,7 @@ its label's label.  Labels only decrease and stay inside the component, so
 they settle on the component's least node; the jumps make long chains
 settle in a logarithmic number of rounds.  Each round is grouped
 aggregation, so a hub holding a large share of the rows is combined map-side,
-and the labels are checkpointed every round to keep the plan short.
+and the labels are written out every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.session import checkpoint_root
+from larder.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -25,18 +25,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ``nodes`` has a ``node`` column; ``edges`` has ``node`` and ``hub``.  Nodes
     without edges form components of their own.
     """
-    checkpoint_root(nodes.sparkSession)
-    edges = edges.select("node", "hub").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = materialize(edges.select("node", "hub").distinct(), "component-edges")
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), "component-labels")
     for _ in range(max_rounds):
         hub_min = (edges.join(labels, "node").groupBy("hub").agg(F.min("label").alias("hub_label")))
         via_hubs = (edges.join(hub_min, "hub").groupBy("node").agg(F.min("hub_label").alias("via")))
         stepped = (labels.join(via_hubs, "node", "left")
                    .select("node", F.least("label", F.coalesce("via", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
+        jumped = materialize(stepped.join(parent, "label", "left")
+                             .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")),
+                             "component-labels")
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = jumped

@@ -20,6 +20,21 @@ def repeated_keys(df: DataFrame, key: Column | str, label: str) -> DataFrame:
                     (F.col("occurrence_count") - 1).alias("duplicate_count")))
 
 
+def key_checks(df: DataFrame, column: str, unique_where: Column | None = None) -> DataFrame:
+    """One aggregation giving both checks of a column.
+
+    Returns one row: ``unique_failures`` (distinct non-NULL values found in
+    more than one row, counting only rows where ``unique_where`` holds) and
+    ``null_failures`` (rows where the column is NULL).
+    """
+    counted = F.lit(1) if unique_where is None else F.when(unique_where, F.lit(1))
+    per_key = df.groupBy(column).agg(F.count(counted).alias("__n"), F.count(F.lit(1)).alias("__rows"))
+    key = F.col(column)
+    return per_key.agg(
+        F.count_if(key.isNotNull() & (F.col("__n") > 1)).alias("unique_failures"),
+        F.coalesce(F.sum(F.when(key.isNull(), F.col("__rows"))), F.lit(0)).cast("long").alias("null_failures"))
+
+
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """One row, ``failures``: distinct non-NULL values found in more than one row."""
     return (df.where(F.col(column).isNotNull()).groupBy(column)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.config import RUN_TS
 from larder.functions import text
 from larder.operators.dedup import newest_per_key
-from larder.operators.quality import check_not_null, check_unique, repeated_keys
+from larder.operators.quality import key_checks, repeated_keys
 from larder.plans.silver import raw_products
 from larder.plans.warehouse import Warehouse, from_folder
 from larder.schemas import LINEAGE_FIELDS, PRODUCT_FIELDS, TEXT_FIELDS
@@ -46,7 +46,8 @@ def column_checks_of(tables: dict[str, DataFrame]) -> DataFrame:
     """The twelve declared column checks; one row per check with its failure count.
 
     ``product_sk`` uniqueness is checked over current versions only, since all
-    versions of a product share the key.
+    versions of a product share the key.  Both checks of a column come from
+    one grouped aggregation of that column.
     """
     checks = [
         ("silver_products", "id", "unique"), ("silver_products", "id", "not_null"),
@@ -58,16 +59,18 @@ def column_checks_of(tables: dict[str, DataFrame]) -> DataFrame:
         ("dim_country", "country_sk", "unique"),
         ("fact_nutrition", "fact_id", "unique"), ("fact_nutrition", "fact_id", "not_null"),
     ]
-    parts = []
+    columns: dict[tuple[str, str], list[str]] = {}
     for table, column, check in checks:
-        df = tables[table]
-        if table == "dim_product" and check == "unique":
-            df = df.where("is_current")
-        result = check_unique(df, column) if check == "unique" else check_not_null(df, column)
-        parts.append(result.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                   F.lit(check).alias("check_name"),
-                                   F.col("failures").cast("long").alias("failures"),
-                                   (F.col("failures") == 0).alias("passed")))
+        columns.setdefault((table, column), []).append(check)
+    parts = []
+    for (table, column), kinds in columns.items():
+        where = F.col("is_current") if table == "dim_product" else None
+        both = key_checks(tables[table], column, where)
+        for check in kinds:
+            failures = F.col("unique_failures" if check == "unique" else "null_failures").cast("long")
+            parts.append(both.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                                     F.lit(check).alias("check_name"), failures.alias("failures"),
+                                     (failures == 0).alias("passed")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -21,7 +21,7 @@ from larder.config import RUN_TS
 from larder.operators.scd2 import add_new_members, scd2_merge
 from larder.plans import dimensional, silver, staging
 from larder.schemas import PRODUCT_TRACKED
-from larder.session import new_work_dir
+from larder.session import materialize
 
 Stage = Callable[[DataFrame, str], DataFrame]
 
@@ -40,9 +40,7 @@ def checkpointed(df: DataFrame, name: str) -> DataFrame:
     exactly once (a reliable RDD checkpoint would compute it twice) and gives
     later plans file statistics for their join choices.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return materialize(df, name)
 
 
 @dataclass

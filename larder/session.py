@@ -62,6 +62,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return _join(root, f"{label}-{uuid.uuid4().hex}")
 
 
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet in a new folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint but computes the input
+    once (an RDD checkpoint computes it a second time to write it) and gives
+    later plans file statistics.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 

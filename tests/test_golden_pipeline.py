@@ -84,3 +84,19 @@ def test_hot_key_keeps_results_whole(spark):
     assert len(blank) == 1 and blank[0].product_name == "Name 299"
     assert wh.silver_products.count() == 601
     assert wh.fact_nutrition.count() == 601
+
+
+def test_column_checks_catch_planted_faults(spark, wh):
+    tables = monitoring.warehouse_tables(wh)
+    # Plant a repeated silver id, a NULL brand and a repeated fact id.
+    tables["silver_products"] = tables["silver_products"].unionByName(tables["silver_products"].limit(1))
+    tables["stg_brands"] = tables["stg_brands"].unionByName(
+        tables["stg_brands"].limit(1).withColumn("brand_name", F.lit(None).cast("string")))
+    tables["fact_nutrition"] = tables["fact_nutrition"].unionByName(tables["fact_nutrition"].limit(2))
+    got = {(r.table_name, r.column_name, r.check_name): r.failures
+           for r in monitoring.column_checks_of(tables).collect()}
+    assert got[("silver_products", "id", "unique")] == 1
+    assert got[("stg_brands", "brand_name", "not_null")] == 1
+    assert got[("fact_nutrition", "fact_id", "unique")] == 2
+    assert got[("fact_nutrition", "fact_id", "not_null")] == 0
+    assert got[("dim_product", "product_sk", "unique")] == 0
