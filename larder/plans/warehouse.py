@@ -85,11 +85,15 @@ class Warehouse:
 
     @cached_property
     def snap_products(self) -> DataFrame:
-        return scd2_merge(self.product_history, self.silver_products, "id", PRODUCT_TRACKED, self.run_ts)
+        # Read by the product dimension, which the fact and the reports both join.
+        return self.stage(scd2_merge(self.product_history, self.silver_products, "id", PRODUCT_TRACKED,
+                                     self.run_ts), "snap_products")
 
     @cached_property
     def snap_members(self) -> DataFrame:
-        return add_new_members(self.member_history, self.distinct_members, ["kind", "member"], self.run_ts)
+        # Read by all three member dimensions: computed once.
+        return self.stage(add_new_members(self.member_history, self.distinct_members, ["kind", "member"],
+                                          self.run_ts), "snap_members")
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -126,7 +130,8 @@ def from_folder(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
                 stage: Stage = checkpointed) -> Warehouse:
     """A refresh over the input tables of a catalog folder.
 
-    Silver is computed once (``stage``) because every later layer reads it.
+    Silver and both histories are computed once (``stage``) because several
+    later layers read them.
     """
     return Warehouse(
         raw=catalog.read_table(spark, folder, "products_raw"),
