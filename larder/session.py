@@ -22,6 +22,20 @@ DEFAULT_CONF = {
 }
 
 
+# Target size of one shuffle partition before AQE coalesces small ones.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(shuffle_bytes: int, per_partition: int = SHUFFLE_PARTITION_BYTES) -> int:
+    """Shuffle partitions for a job moving ``shuffle_bytes``: enough that each fits in memory.
+
+    AQE only merges partitions, so the setting must cover the largest
+    shuffle (for the refresh, the raw table's text columns); for 100 TB of
+    raw text that is about 400,000 partitions of 256 MB.
+    """
+    return max(200, -(-shuffle_bytes // per_partition))
+
+
 def build_session(app_name: str = "larder", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or return) a session with the warehouse's defaults."""
