@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RUN_TS
-from larder.plans.warehouse import from_folder
+from larder.plans.warehouse import from_folder, lazy
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -49,15 +49,16 @@ def heavy_hitters(staged: DataFrame, member_col: str, share: float = 0.01) -> Da
 def approx_distinct_products_by_country(spark: SparkSession, folder: str,
                                         run_ts: datetime = RUN_TS) -> DataFrame:
     """Estimated distinct products per country, for dashboards."""
-    return distinct_products_by_country(from_folder(spark, folder, run_ts).bridge_product_country)
+    return distinct_products_by_country(from_folder(spark, folder, run_ts, stage=lazy).bridge_product_country)
 
 
 def approx_energy_quantiles_by_grade(spark: SparkSession, folder: str,
                                      run_ts: datetime = RUN_TS) -> DataFrame:
     """Estimated median and 90th percentile of energy per cleaned grade."""
-    return energy_quantiles_by_grade(from_folder(spark, folder, run_ts).silver_products)
+    return energy_quantiles_by_grade(from_folder(spark, folder, run_ts, stage=lazy).silver_products)
 
 
 def approx_top_brands(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Brands holding at least one percent of all staged brand rows."""
+    # Silver is read twice here (the counts and the total), so it is staged.
     return heavy_hitters(from_folder(spark, folder, run_ts).stg_brands, "brand_name")

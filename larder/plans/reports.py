@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RUN_TS
-from larder.plans.warehouse import from_folder
+from larder.plans.warehouse import from_folder, lazy
 
 
 def grade_report(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def nutrition_by_country(spark: SparkSession, folder: str, run_ts: datetime = RU
 
 def nutrition_by_grade(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Per cleaned grade: products and mean measures, each product once."""
-    return silver_grade_report(from_folder(spark, folder, run_ts).silver_products)
+    return silver_grade_report(from_folder(spark, folder, run_ts, stage=lazy).silver_products)
 
 
 def brand_country_products(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -143,7 +143,7 @@ def nutrition_completeness_by_country(spark: SparkSession, folder: str,
 
 def same_name_brand_groups(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Likely duplicate products: different ids with the same name and brands."""
-    return name_brand_groups(from_folder(spark, folder, run_ts).silver_products)
+    return name_brand_groups(from_folder(spark, folder, run_ts, stage=lazy).silver_products)
 
 
 # Pure fat holds about 900 kcal per 100 g, so no food can exceed it; kilojoules per kilocalorie.
@@ -161,4 +161,4 @@ def kj_suspects(silver: DataFrame, bound: float = MAX_KCAL_PER_100G) -> DataFram
 
 def energy_unit_suspects(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Silver products whose energy looks recorded in kJ rather than kcal."""
-    return kj_suspects(from_folder(spark, folder, run_ts).silver_products)
+    return kj_suspects(from_folder(spark, folder, run_ts, stage=lazy).silver_products)
