@@ -6,10 +6,15 @@ start from files rather than from a long lineage.  Histories are snapshotted
 before the dimensions and the fact are built.  All stamps use one run time;
 a run earlier than the last one is refused.  The column checks run on the
 written tables at the end and are stored with them.
+
+Tables of one layer do not depend on each other, so they are written by
+concurrent Spark jobs: the staged lists and both histories after silver, then
+the dimensions and bridges, then the fact.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +41,12 @@ class RunTimeError(ValueError):
 
 
 def refresh(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: datetime,
-            product_history: DataFrame, member_history: DataFrame) -> DataFrame:
+            product_history: DataFrame, member_history: DataFrame, concurrent: bool = True) -> DataFrame:
     """Run one refresh into ``store``; returns ``table_name, rows`` of the tables written.
 
     The histories merged into are the store's latest versions when it has
-    them, else the given seed histories.
+    them, else the given seed histories.  ``concurrent`` writes the tables
+    of a layer from parallel threads.
     """
     if store.has_later_run(run_ts):
         raise RunTimeError(f"run time {run_ts} precedes the last run of the store")
@@ -53,17 +59,31 @@ def refresh(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: date
     def put(name: str, df: DataFrame) -> DataFrame:
         return store.write(name, df, run_ts)
 
+    def layer(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        if not concurrent:
+            return {name: put(name, df) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(put, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
+    kinds = ("brand", "category", "country")
+    plural = {"brand": "brands", "category": "categories", "country": "countries"}
     silver_df = put("silver_products", silver.silver_products(raw, run_ts))
-    staged = {kind: put(f"stg_{plural}", staging.staged_list(silver_df, kind))
-              for kind, plural in (("brand", "brands"), ("category", "categories"), ("country", "countries"))}
-    snap_products = put("snap_products", scd2_merge(product_history, silver_df, "id", PRODUCT_TRACKED, run_ts))
-    snap_members = put("snap_members", add_new_members(
-        member_history, staging.members_of(silver_df, run_ts), ["kind", "member"], run_ts))
-    dim_product = put("dim_product", dimensional.product_dimension(snap_products))
-    dims = {kind: put(f"dim_{kind}", dimensional.member_dimension(snap_members, kind))
-            for kind in ("brand", "category", "country")}
-    bridges = {kind: put(f"bridge_product_{kind}", staging.bridge(staged[kind], staging.LISTS[kind][1]))
-               for kind in ("brand", "category", "country")}
+    second = layer({
+        **{f"stg_{plural[k]}": staging.staged_list(silver_df, k) for k in kinds},
+        "snap_products": scd2_merge(product_history, silver_df, "id", PRODUCT_TRACKED, run_ts),
+        "snap_members": add_new_members(member_history, staging.members_of(silver_df, run_ts),
+                                        ["kind", "member"], run_ts),
+    })
+    staged = {k: second[f"stg_{plural[k]}"] for k in kinds}
+    third = layer({
+        "dim_product": dimensional.product_dimension(second["snap_products"]),
+        **{f"dim_{k}": dimensional.member_dimension(second["snap_members"], k) for k in kinds},
+        **{f"bridge_product_{k}": staging.bridge(staged[k], staging.LISTS[k][1]) for k in kinds},
+    })
+    dim_product = third["dim_product"]
+    dims = {k: third[f"dim_{k}"] for k in kinds}
+    bridges = {k: third[f"bridge_product_{k}"] for k in kinds}
     fact = put("fact_nutrition", dimensional.fact_nutrition(silver_df, dim_product, bridges, dims))
 
     tables = {"silver_products": silver_df, "stg_brands": staged["brand"],
