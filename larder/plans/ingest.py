@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder import catalog
-from larder.config import LOAD_BATCH_ID, MAX_RECORDS_PER_FILE, STAGED_FILE_PATTERN
-from larder.schemas import LINEAGE_FIELDS, MANIFEST, PRODUCT_FIELDS, TEXT_FIELDS
+from larder.config import MAX_RECORDS_PER_FILE, STAGED_FILE_PATTERN
+from larder.schemas import MANIFEST, PRODUCT_FIELDS, TEXT_FIELDS
 from larder.session import new_work_dir
 from larder.sources import landing
 from larder.sources.fetch import recorded_fetch

@@ -3,7 +3,6 @@
 import random
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from larder.operators.dedup import newest_per_key
 from larder.operators.graph import connected_components
