@@ -40,32 +40,51 @@ def fetch_pages(pages: DataFrame, transport: Transport, concurrency: int = 10,
     it out once (the crawl job does) rather than re-running the requests.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
+        pacer = Pacer(sleep, spacing_s)
         for pdf in batches:
-            out = []
-            for crawl_id, page in zip(pdf["crawl_id"], pdf["page"]):
-                status = body = error = None
-                attempts = 0
-                for attempt in range(max_attempts):
-                    if not first:
-                        sleep(spacing_s)
-                    first = False
-                    attempts = attempt + 1
-                    try:
-                        status, body, error = transport(crawl_id, int(page))
-                    except Exception as exc:  # a transport failure is a failed attempt
-                        status, body, error = None, None, type(exc).__name__
-                    if status == 200 and body is not None:
-                        break
-                    body = None
-                    if attempt < max_attempts - 1:
-                        sleep(wait_after(status, error, attempt))
-                out.append((crawl_id, int(page), body, status, attempts, error))
+            out = [fetch_one(transport, crawl_id, int(page), pacer, max_attempts)
+                   for crawl_id, page in zip(pdf["crawl_id"], pdf["page"])]
             yield pd.DataFrame(out, columns=["crawl_id", "page", "body", "http_status", "attempts", "error"]
                                ).astype({"http_status": "Int32", "attempts": "Int32"})
     return pages.select("crawl_id", "page").repartition(concurrency).mapInPandas(run, FETCH_SCHEMA)
 
 
+class Pacer:
+    """Spaces the requests of one task; the first request does not wait."""
+
+    def __init__(self, sleep: Callable[[float], None], spacing_s: float):
+        self.sleep, self.spacing_s, self.started = sleep, spacing_s, False
+
+    def wait(self) -> None:
+        if self.started:
+            self.sleep(self.spacing_s)
+        self.started = True
+
+
+def fetch_one(transport: Transport, crawl_id: str, page: int, pacer: Pacer,
+              max_attempts: int = MAX_ATTEMPTS) -> tuple:
+    """``(crawl_id, page, body, http_status, attempts, error)`` after at most ``max_attempts`` tries.
+
+    A try succeeds on HTTP 200 with a body; after a failed try but the last,
+    the task waits as the backoff policy prescribes.
+    """
+    status = body = error = None
+    attempts = 0
+    for attempt in range(max_attempts):
+        pacer.wait()
+        attempts = attempt + 1
+        try:
+            status, body, error = transport(crawl_id, page)
+        except Exception as exc:  # a transport failure is a failed attempt
+            status, body, error = None, None, type(exc).__name__
+        if status == 200 and body is not None:
+            return crawl_id, page, body, status, attempts, error
+        body = None
+        if attempt < max_attempts - 1:
+            pacer.sleep(wait_after(status, error, attempt))
+    return crawl_id, page, body, status, attempts, error
+
+
 def recorded_fetch(recorded: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A fetch that answers each requested page with its latest recorded fetch.
 
@@ -90,11 +109,12 @@ def http_transport(url_template: str, timeout_s: float = 180.0) -> Transport:
         request = urllib.request.Request(url, headers={"User-Agent": "larder-crawler"})
         try:
             with urllib.request.urlopen(request, timeout=timeout_s) as response:
-                return response.status, response.read().decode("utf-8"), None
+                status = getattr(response, "status", None) or 200
+                return status, response.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
             return exc.code, None, None
         except TimeoutError:
             return None, None, "TimeoutError"
-        except (urllib.error.URLError, ConnectionError):
+        except (urllib.error.URLError, ConnectionError, FileNotFoundError):
             return None, None, "ClientConnectorError"
     return get

@@ -67,3 +67,22 @@ def test_fetch_retry_policy(spark):
     assert got[2].attempts == 8 and got[2].body is None and got[2].error == "TimeoutError"
     assert wait_after(429, None, 0) == 10 and wait_after(429, None, 1) == 20
     assert wait_after(None, "TimeoutError", 6) == 15 * 64 and wait_after(503, None, 2) == 20
+
+
+def test_product_pages_source(spark, work_dir):
+    import os
+
+    from larder.sources.api_source import ProductPages
+    # Invented page files standing in for the API; page 3 is missing.
+    for page in (1, 2, 4):
+        with open(os.path.join(work_dir, f"p{page}.json"), "w") as fh:
+            fh.write(f'{{"page": {page}, "products": [{{"id": "{page}"}}]}}')
+    spark.dataSource.register(ProductPages)
+    df = (spark.read.format("product_pages").option("url", f"file://{work_dir}/p{{page}}.json")
+          .option("crawl_id", "c").option("first", 1).option("last", 4).option("partitions", 2)
+          .option("spacing_s", 0).option("max_attempts", 1).load())
+    got = {r.page: (r.body is not None, r.attempts, r.error) for r in df.collect()}
+    assert got == {1: (True, 1, None), 2: (True, 1, None), 3: (False, 1, "ClientConnectorError"),
+                   4: (True, 1, None)}
+    rows = pages.flatten_products(df.where("body is not null"), ["crawl_id", "page"]).collect()
+    assert sorted(r.id for r in rows) == ["1", "2", "4"]
