@@ -489,4 +489,16 @@ SELECT count(*) FILTER (WHERE k = 'new') AS new_products, count(*) FILTER (WHERE
        count(*) FILTER (WHERE k = 'unchanged') AS unchanged_products, count(*) FILTER (WHERE k = 'absent') AS absent_products,
        (SELECT count(*) FROM product_history) AS history_rows_before, (SELECT count(*) FROM snap_products) AS history_rows_after
 FROM kinds""",
+    "fact_fanout_profile": WAREHOUSE_CTES + """
+, f AS (
+  SELECT greatest(coalesce(b.n, 0), 1) * greatest(coalesce(c.n, 0), 1) * greatest(coalesce(k.n, 0), 1) AS fanout
+  FROM silver s
+  LEFT JOIN (SELECT product_id, count(*) n FROM bridge_brand GROUP BY 1) b ON b.product_id = s.id
+  LEFT JOIN (SELECT product_id, count(*) n FROM bridge_category GROUP BY 1) c ON c.product_id = s.id
+  LEFT JOIN (SELECT product_id, count(*) n FROM bridge_country GROUP BY 1) k ON k.product_id = s.id)
+SELECT CASE WHEN fanout <= 1 THEN '1' WHEN fanout <= 4 THEN '2-4' WHEN fanout <= 16 THEN '5-16'
+            WHEN fanout <= 64 THEN '17-64' WHEN fanout <= 256 THEN '65-256' WHEN fanout <= 1024 THEN '257-1024'
+            ELSE '>1024' END AS fanout_band,
+       count(*) AS products, sum(fanout)::BIGINT AS fact_rows, max(fanout)::BIGINT AS max_fanout
+FROM f GROUP BY 1""",
 }

@@ -162,3 +162,36 @@ def kj_suspects(silver: DataFrame, bound: float = MAX_KCAL_PER_100G) -> DataFram
 def energy_unit_suspects(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Silver products whose energy looks recorded in kJ rather than kcal."""
     return kj_suspects(from_folder(spark, folder, run_ts, stage=lazy).silver_products)
+
+
+# Upper bounds of the fan-out bands: products by how many fact rows each one produces.
+FANOUT_BANDS = [1, 4, 16, 64, 256, 1024]
+
+
+def fanout_profile(silver: DataFrame, bridges: dict[str, DataFrame]) -> DataFrame:
+    """Products and fact rows per fan-out band, from the bridge list sizes.
+
+    A product's fan-out is max(1,brands) x max(1,categories) x max(1,countries),
+    the number of fact rows it produces; the profile shows how the fact grows
+    and how large the largest single product's share is.
+    """
+    out = silver.select(F.col("id").alias("product_id"))
+    sizes = []
+    for kind, df in bridges.items():
+        out = out.join(df.groupBy("product_id").agg(F.count(F.lit(1)).alias(f"n_{kind}")), "product_id", "left")
+        sizes.append(F.greatest(F.coalesce(F.col(f"n_{kind}"), F.lit(0)), F.lit(1)))
+    fanout = sizes[0] * sizes[1] * sizes[2]
+    band = F.lit(f">{FANOUT_BANDS[-1]}")
+    for lo, hi in reversed(list(zip([0] + FANOUT_BANDS, FANOUT_BANDS))):
+        label = f"{lo + 1}" if lo + 1 == hi else f"{lo + 1}-{hi}"
+        band = F.when(fanout <= hi, F.lit(label)).otherwise(band)
+    return (out.select(fanout.alias("fanout"), band.alias("fanout_band"))
+            .groupBy("fanout_band").agg(F.count(F.lit(1)).alias("products"),
+                                        F.sum("fanout").cast("long").alias("fact_rows"),
+                                        F.max("fanout").cast("long").alias("max_fanout")))
+
+
+def fact_fanout_profile(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
+    """How many products fall in each fan-out band, and the fact rows they produce."""
+    w = from_folder(spark, folder, run_ts)
+    return fanout_profile(w.silver_products, w.bridges)

@@ -64,6 +64,7 @@ QUERIES = {
     "fact_denormalized": star.fact_denormalized,
     "snapshot_product_changes": history.snapshot_product_changes,
     "snapshot_change_summary": history.snapshot_change_summary,
+    "fact_fanout_profile": reports.fact_fanout_profile,
 }
 
 
