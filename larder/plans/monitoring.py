@@ -13,7 +13,7 @@ from larder.functions import text
 from larder.operators.dedup import newest_per_key
 from larder.operators.quality import key_checks, repeated_keys
 from larder.plans.silver import raw_products
-from larder.plans.warehouse import Warehouse, from_folder
+from larder.plans.warehouse import Warehouse, for_star, from_folder
 from larder.schemas import LINEAGE_FIELDS, PRODUCT_FIELDS, TEXT_FIELDS
 
 
@@ -151,21 +151,21 @@ def spelling_collisions(raw: DataFrame) -> DataFrame:
 
 def duplicate_check_report(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Repeated keys in the raw, silver and gold layers, published as a view."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return publish_view(duplicate_report(w.raw, w.silver_products, w.dim_product),
                         "duplicate_check_report")
 
 
 def layer_row_counts(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Row counts of raw, silver products, fact and every product-dimension version."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return row_counts([("RAW", w.raw), ("SILVER - Products", w.silver_products),
                        ("GOLD - Fact", w.fact_nutrition), ("GOLD - Dim Product", w.dim_product)])
 
 
 def column_checks(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The twelve column checks over the tables of one refresh."""
-    return column_checks_of(warehouse_tables(from_folder(spark, folder, run_ts)))
+    return column_checks_of(warehouse_tables(for_star(spark, folder, run_ts)))
 
 
 def batch_profile(spark: SparkSession, folder: str) -> DataFrame:

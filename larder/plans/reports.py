@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RUN_TS
-from larder.plans.warehouse import from_folder, lazy
+from larder.plans.warehouse import for_star, from_folder, lazy
 
 
 def grade_report(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -93,26 +93,26 @@ def name_brand_groups(silver: DataFrame) -> DataFrame:
 
 def products_by_grade(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Fact rows per current product name and grade, ordered by grade."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return grade_report(w.fact_nutrition, w.dim_product)
 
 
 def nutrition_by_brand(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Mean energy and sugars per current brand over fact rows, highest energy first."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return (member_nutrition(w.fact_nutrition, w.dim_brand, "brand_sk", "brand_name", False)
             .orderBy(F.col("avg_energy").desc_nulls_first()))
 
 
 def nutrition_by_category(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Fact rows and mean energy and sugars per current category."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return member_nutrition(w.fact_nutrition, w.dim_category, "category_sk", "category_name", True)
 
 
 def nutrition_by_country(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Fact rows and mean energy and sugars per current country."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return member_nutrition(w.fact_nutrition, w.dim_country, "country_sk", "country_code", True)
 
 

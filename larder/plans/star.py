@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.config import RUN_TS
 from larder.plans import dimensional
-from larder.plans.warehouse import from_folder
+from larder.plans.warehouse import for_star, from_folder
 
 
 def dim_product(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
@@ -33,16 +33,16 @@ def dim_country(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) ->
 
 def fact_nutrition(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """The nutrition fact: product x brand x category x country with current keys."""
-    return from_folder(spark, folder, run_ts).fact_nutrition
+    return for_star(spark, folder, run_ts).fact_nutrition
 
 
 def fact_denormalized(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Fact rows with readable product and member names."""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return dimensional.denormalize_fact(w.fact_nutrition, w.dim_product, w.member_dims)
 
 
 def fact_grain_check(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
     """Per product: do its fact rows equal the product of its list sizes?"""
-    w = from_folder(spark, folder, run_ts)
+    w = for_star(spark, folder, run_ts)
     return dimensional.grain_check(w.silver_products, w.bridges, w.fact_nutrition)

@@ -10,6 +10,7 @@ before building the next layer.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -111,6 +112,16 @@ class Warehouse:
     def dim_country(self) -> DataFrame:
         return dimensional.member_dimension(self.snap_members, "country")
 
+    def prefetch(self, *layers: str) -> Warehouse:
+        """Compute independent staged layers at once, from parallel Spark jobs.
+
+        Silver is computed first because every layer reads it.
+        """
+        self.silver_products
+        with ThreadPoolExecutor(max_workers=max(1, len(layers))) as pool:
+            list(pool.map(lambda name: getattr(self, name), layers))
+        return self
+
     @property
     def bridges(self) -> dict[str, DataFrame]:
         return {"brand": self.bridge_product_brand, "category": self.bridge_product_category,
@@ -126,6 +137,11 @@ class Warehouse:
                                           self.bridges, self.member_dims)
 
 
+def for_star(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> Warehouse:
+    """A refresh whose silver and both histories are staged, ready for the star schema."""
+    return from_folder(spark, folder, run_ts).prefetch("snap_products", "snap_members")
+
+
 def from_folder(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS,
                 stage: Stage = checkpointed) -> Warehouse:
     """A refresh over the input tables of a catalog folder.
