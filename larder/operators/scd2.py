@@ -62,6 +62,17 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: str,
         new_rows.select(*[F.col(c).cast(history.schema[c].dataType) for c in cols]))
 
 
+class DuplicateKeyError(ValueError):
+    """The source of a merge holds a key more than once."""
+
+
+def require_unique_keys(source: DataFrame, key: str) -> None:
+    """Refuse a merge source that holds a key twice (one aggregation, stops at the first)."""
+    repeated = source.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").limit(1).collect()
+    if repeated:
+        raise DuplicateKeyError(f"merge source repeats {key} {repeated[0][key]!r}")
+
+
 def classify_changes(history: DataFrame, source: DataFrame, key: str,
                      tracked: Sequence[str], valid_to: str = "valid_to") -> DataFrame:
     """Per key in the source or open in the history: new, changed, unchanged or absent.

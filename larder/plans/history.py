@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder import catalog
 from larder.config import AS_OF_TS, RUN_TS
-from larder.operators.scd2 import add_new_members, classify_changes, scd2_merge
+from larder.operators.scd2 import add_new_members, classify_changes, require_unique_keys, scd2_merge
 from larder.plans.warehouse import from_folder
 from larder.schemas import PRODUCT_TRACKED
 
@@ -114,8 +114,13 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_products(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """The product history after merging the current silver products."""
-    return from_folder(spark, folder, run_ts).snap_products
+    """The product history after merging the current silver products.
+
+    Refuses a source that repeats an id.
+    """
+    w = from_folder(spark, folder, run_ts)
+    require_unique_keys(w.silver_products, "id")
+    return w.snap_products
 
 
 def snapshot_members(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder import catalog
 from larder.config import RUN_TS
-from larder.operators.scd2 import add_new_members, scd2_merge
+from larder.operators.scd2 import add_new_members, require_unique_keys, scd2_merge
 from larder.plans import dimensional, silver, staging
 from larder.plans.monitoring import column_checks_of
 from larder.schemas import PRODUCT_TRACKED
@@ -69,6 +69,7 @@ def refresh(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: date
     kinds = ("brand", "category", "country")
     plural = {"brand": "brands", "category": "categories", "country": "countries"}
     silver_df = put("silver_products", silver.silver_products(raw, run_ts))
+    require_unique_keys(silver_df, "id")
     second = layer({
         **{f"stg_{plural[k]}": staging.staged_list(silver_df, k) for k in kinds},
         "snap_products": scd2_merge(product_history, silver_df, "id", PRODUCT_TRACKED, run_ts),

@@ -83,3 +83,13 @@ def test_change_log_and_transitions(spark):
     assert moves == {("B", "C"): 1, (None, "A"): 1}
     at = {r.id for r in hist.as_of(h2, T1).collect()}
     assert at == {"1", "2", "3", "4", "5"}
+
+
+def test_merge_refuses_repeated_source_ids(spark):
+    import pytest
+
+    from larder.operators.scd2 import DuplicateKeyError, require_unique_keys
+    twice = silver(spark, [("1", "A", 1.0), ("1", "B", 1.0), ("2", "A", 1.0)], T1)
+    with pytest.raises(DuplicateKeyError):
+        require_unique_keys(twice, "id")
+    require_unique_keys(silver(spark, [("1", "A", 1.0), ("2", "A", 1.0)], T1), "id")
