@@ -74,28 +74,40 @@ def require_unique_keys(source: DataFrame, key: str) -> None:
 
 
 def classify_changes(history: DataFrame, source: DataFrame, key: str,
-                     tracked: Sequence[str], valid_to: str = "valid_to") -> DataFrame:
+                     tracked: Sequence[str], valid_to: str = "valid_to",
+                     valid_from: str = "valid_from") -> DataFrame:
     """Per key in the source or open in the history: new, changed, unchanged or absent.
 
-    Returns ``key, change_kind`` plus the open row's and the source's tracked
-    values prefixed ``old_`` and ``new_``.  One full outer join on the key.
+    Returns one row per key: ``key, change_kind`` plus the open version's and
+    the source's tracked values prefixed ``old_`` and ``new_``.  A key is
+    unchanged when some open version equals the source row, as the merge
+    then keeps that version.  Where a broken history leaves several open
+    versions, the old values come from the matching one, else the newest.
     """
-    open_rows = history.where(F.col(valid_to).isNull()).select(key, *tracked)
-    # A key with several identical open versions is still one key.
-    open_rows = open_rows.dropDuplicates([key, *tracked])
-    o = open_rows.select(F.col(key).alias("__ok"), *[F.col(c).alias(f"old_{c}") for c in tracked],
-                         F.lit(True).alias("__has_old"))
-    s = source.select(F.col(key).alias("__sk"), *[F.col(c).alias(f"new_{c}") for c in tracked],
-                      F.lit(True).alias("__has_new"))
+    o = history.where(F.col(valid_to).isNull()).select(
+        F.col(key).alias("__ok"), F.col(valid_from).alias("__from"),
+        *[F.col(c).alias(f"old_{c}") for c in tracked])
+    s = source.select(F.col(key).alias("__sk"), *[F.col(c).alias(f"new_{c}") for c in tracked])
     j = o.join(s, F.col("__ok") == F.col("__sk"), "full_outer")
-    same = reduce(lambda a, b: a & b,
-                  [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in tracked])
-    kind = (F.when(F.col("__has_old").isNull(), F.lit("new"))
-            .when(F.col("__has_new").isNull(), F.lit("absent"))
-            .when(same, F.lit("unchanged"))
+    same = reduce(lambda a, b: a & b, [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in tracked])
+    pairs = j.select(
+        F.coalesce("__sk", "__ok").alias(key),
+        F.col("__ok").isNotNull().alias("__has_old"), F.col("__sk").isNotNull().alias("__has_new"),
+        (F.col("__ok").isNotNull() & F.col("__sk").isNotNull() & same).alias("__same"),
+        F.struct(*[f"old_{c}" for c in tracked]).alias("__old"),
+        F.struct(*[f"new_{c}" for c in tracked]).alias("__new"), "__from")
+    per_key = pairs.groupBy(key).agg(
+        F.max("__has_old").alias("__has_old"), F.max("__has_new").alias("__has_new"),
+        F.max("__same").alias("__same"),
+        F.max_by("__old", F.struct("__same", "__from")).alias("__old"),
+        F.max_by("__new", F.col("__has_new")).alias("__new"))
+    kind = (F.when(~F.col("__has_old"), F.lit("new"))
+            .when(~F.col("__has_new"), F.lit("absent"))
+            .when(F.col("__same"), F.lit("unchanged"))
             .otherwise(F.lit("changed")))
-    return j.select(F.coalesce("__sk", "__ok").alias(key), kind.alias("change_kind"),
-                    *[f"old_{c}" for c in tracked], *[f"new_{c}" for c in tracked])
+    return per_key.select(key, kind.alias("change_kind"),
+                          *[F.col("__old")[f"old_{c}"].alias(f"old_{c}") for c in tracked],
+                          *[F.col("__new")[f"new_{c}"].alias(f"new_{c}") for c in tracked])
 
 
 def add_new_members(history: DataFrame, members: DataFrame, keys: Sequence[str],

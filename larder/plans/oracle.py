@@ -331,6 +331,23 @@ WHERE key_path NOT IN ('id','code','product_name','brands','countries','categori
 GROUP BY key_path
 """
 
+# Per id of silver or open history: the change a snapshot makes (one row per id).
+CHANGE_KINDS = """
+, pairs AS (
+  SELECT coalesce(s.id, o.id) AS id, o.id IS NOT NULL AS has_old, s.id IS NOT NULL AS has_new,
+         coalesce(o.id IS NOT NULL AND s.id IS NOT NULL AND o.code IS NOT DISTINCT FROM s.code
+           AND o.product_name IS NOT DISTINCT FROM s.product_name
+           AND o.ingredients_text IS NOT DISTINCT FROM s.ingredients_text
+           AND o.nutriscore_grade IS NOT DISTINCT FROM s.nutriscore_grade, false) AS same,
+         o.nutriscore_grade AS og, o.valid_from AS ovf, s.nutriscore_grade AS ng
+  FROM open_rows o FULL OUTER JOIN silver s ON o.id = s.id),
+kinds AS (
+  SELECT id, CASE WHEN NOT bool_or(has_old) THEN 'new' WHEN NOT bool_or(has_new) THEN 'absent'
+                  WHEN bool_or(same) THEN 'unchanged' ELSE 'changed' END AS k,
+         (list(og ORDER BY same DESC, ovf DESC NULLS LAST))[1] AS old_grade, max(ng) AS new_grade
+  FROM pairs GROUP BY id)
+"""
+
 ORACLE = {
     "clean_raw_products": CLEAN_RAW_PRODUCTS,
     "build_silver_products": SILVER_PRODUCTS,
@@ -468,23 +485,9 @@ LEFT JOIN dim_product p ON p.product_sk = f.product_sk AND p.is_current
 LEFT JOIN dim_brand b ON b.brand_sk = f.brand_sk AND b.is_current
 LEFT JOIN dim_category c ON c.category_sk = f.category_sk AND c.is_current
 LEFT JOIN dim_country k ON k.country_sk = f.country_sk AND k.is_current""",
-    "snapshot_product_changes": WAREHOUSE_CTES + """
-SELECT coalesce(s.id, o.id) AS id,
-       CASE WHEN o.id IS NULL THEN 'new' WHEN s.id IS NULL THEN 'absent'
-            WHEN o.code IS NOT DISTINCT FROM s.code AND o.product_name IS NOT DISTINCT FROM s.product_name
-             AND o.ingredients_text IS NOT DISTINCT FROM s.ingredients_text
-             AND o.nutriscore_grade IS NOT DISTINCT FROM s.nutriscore_grade THEN 'unchanged' ELSE 'changed' END AS change_kind,
-       o.nutriscore_grade AS old_grade, s.nutriscore_grade AS new_grade
-FROM (SELECT DISTINCT id, code, product_name, ingredients_text, nutriscore_grade FROM open_rows) o
-FULL OUTER JOIN silver s ON o.id = s.id""",
-    "snapshot_change_summary": WAREHOUSE_CTES + """
-, kinds AS (
-  SELECT CASE WHEN o.id IS NULL THEN 'new' WHEN s.id IS NULL THEN 'absent'
-            WHEN o.code IS NOT DISTINCT FROM s.code AND o.product_name IS NOT DISTINCT FROM s.product_name
-             AND o.ingredients_text IS NOT DISTINCT FROM s.ingredients_text
-             AND o.nutriscore_grade IS NOT DISTINCT FROM s.nutriscore_grade THEN 'unchanged' ELSE 'changed' END AS k
-  FROM (SELECT DISTINCT id, code, product_name, ingredients_text, nutriscore_grade FROM open_rows) o
-  FULL OUTER JOIN silver s ON o.id = s.id)
+    "snapshot_product_changes": WAREHOUSE_CTES + CHANGE_KINDS + """
+SELECT id, k AS change_kind, old_grade, new_grade FROM kinds""",
+    "snapshot_change_summary": WAREHOUSE_CTES + CHANGE_KINDS + """
 SELECT count(*) FILTER (WHERE k = 'new') AS new_products, count(*) FILTER (WHERE k = 'changed') AS changed_products,
        count(*) FILTER (WHERE k = 'unchanged') AS unchanged_products, count(*) FILTER (WHERE k = 'absent') AS absent_products,
        (SELECT count(*) FROM product_history) AS history_rows_before, (SELECT count(*) FROM snap_products) AS history_rows_after
