@@ -504,4 +504,43 @@ SELECT CASE WHEN fanout <= 1 THEN '1' WHEN fanout <= 4 THEN '2-4' WHEN fanout <=
             ELSE '>1024' END AS fanout_band,
        count(*) AS products, sum(fanout)::BIGINT AS fact_rows, max(fanout)::BIGINT AS max_fanout
 FROM f GROUP BY 1""",
+    "warehouse_refresh": WAREHOUSE_CTES + """
+SELECT 'silver_products' AS table_name, count(*) AS rows FROM silver
+UNION ALL SELECT 'stg_brands', count(*) FROM stg_brands
+UNION ALL SELECT 'stg_categories', count(*) FROM stg_categories
+UNION ALL SELECT 'stg_countries', count(*) FROM stg_countries
+UNION ALL SELECT 'snap_products', count(*) FROM snap_products
+UNION ALL SELECT 'snap_members', count(*) FROM snap_members
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_brand', count(*) FROM dim_brand
+UNION ALL SELECT 'dim_category', count(*) FROM dim_category
+UNION ALL SELECT 'dim_country', count(*) FROM dim_country
+UNION ALL SELECT 'bridge_product_brand', count(*) FROM bridge_brand
+UNION ALL SELECT 'bridge_product_category', count(*) FROM bridge_category
+UNION ALL SELECT 'bridge_product_country', count(*) FROM bridge_country
+UNION ALL SELECT 'fact_nutrition', count(*) FROM fact""",
+    "column_checks": WAREHOUSE_CTES + """
+, checks AS (
+  SELECT 'silver_products' t, 'id' c, 'unique' k, (SELECT count(*) FROM (SELECT id FROM silver WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) f
+  UNION ALL SELECT 'silver_products', 'id', 'not_null', (SELECT count(*) FROM silver WHERE id IS NULL)
+  UNION ALL SELECT 'stg_brands', 'brand_name', 'not_null', (SELECT count(*) FROM stg_brands WHERE brand_name IS NULL)
+  UNION ALL SELECT 'stg_categories', 'category_name', 'not_null', (SELECT count(*) FROM stg_categories WHERE category_name IS NULL)
+  UNION ALL SELECT 'stg_countries', 'country_code', 'not_null', (SELECT count(*) FROM stg_countries WHERE country_code IS NULL)
+  UNION ALL SELECT 'dim_product', 'product_sk', 'unique', (SELECT count(*) FROM (SELECT product_sk FROM dim_product WHERE is_current AND product_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_product', 'product_sk', 'not_null', (SELECT count(*) FROM dim_product WHERE product_sk IS NULL)
+  UNION ALL SELECT 'dim_brand', 'brand_sk', 'unique', (SELECT count(*) FROM (SELECT brand_sk FROM dim_brand WHERE brand_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_category', 'category_sk', 'unique', (SELECT count(*) FROM (SELECT category_sk FROM dim_category WHERE category_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_country', 'country_sk', 'unique', (SELECT count(*) FROM (SELECT country_sk FROM dim_country WHERE country_sk IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_nutrition', 'fact_id', 'unique', (SELECT count(*) FROM (SELECT fact_id FROM fact WHERE fact_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_nutrition', 'fact_id', 'not_null', (SELECT count(*) FROM fact WHERE fact_id IS NULL))
+SELECT t AS table_name, c AS column_name, k AS check_name, f AS failures, f = 0 AS passed FROM checks""",
+    "product_identity_clusters": """
+WITH RECURSIVE keyed AS (
+  SELECT DISTINCT coalesce(trim(id, ' '), '') AS k, coalesce(trim(lower(code), ' '), '') AS c FROM products_raw),
+nodes AS (SELECT DISTINCT k FROM keyed WHERE k <> ''),
+edges AS (SELECT DISTINCT a.k AS a, b.k AS b FROM keyed a JOIN keyed b ON a.c = b.c
+          WHERE a.c <> '' AND a.k <> '' AND b.k <> ''),
+reach(k, r) AS (SELECT k, k FROM nodes UNION SELECT reach.k, edges.b FROM reach JOIN edges ON reach.r = edges.a),
+comp AS (SELECT k, min(r) AS cluster_key FROM reach GROUP BY k)
+SELECT k AS product_key, cluster_key, count(*) OVER (PARTITION BY cluster_key) AS cluster_size FROM comp""",
 }

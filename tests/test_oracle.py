@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from larder.plans import crawl, history, ingest, monitoring, oracle, reports, silver, staging, star
+from larder.plans import (crawl, history, identity, ingest, monitoring, oracle, refresh, reports, silver,
+                          staging, star)
 
 from .compare import diff
 
@@ -65,6 +66,9 @@ QUERIES = {
     "snapshot_product_changes": history.snapshot_product_changes,
     "snapshot_change_summary": history.snapshot_change_summary,
     "fact_fanout_profile": reports.fact_fanout_profile,
+    "warehouse_refresh": refresh.warehouse_refresh,
+    "column_checks": monitoring.column_checks,
+    "product_identity_clusters": identity.product_identity_clusters,
 }
 
 
