@@ -82,29 +82,31 @@ def integrity_violations(history: DataFrame) -> DataFrame:
 
     Overlapping pairs are counted with a sweep instead of pairing versions:
     after ordering an id's non-empty intervals by start, interval ``i``
-    overlaps every earlier interval that has not ended by its start.  Ends and
-    starts form one event stream per id, ends first at equal instants
-    (intervals are half-open), and running counts of the events before each
-    start give ``earlier starts - ends so far``.
+    overlaps every earlier interval that has not ended by its start.  Every
+    version gives a start event and every closed non-empty version an end
+    event; ends sort first at equal instants (intervals are half-open).  One
+    window over the id's events yields the running counts, and the per-id
+    totals aggregate on the same partitioning, so the history is shuffled once.
     """
-    nonempty = history.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    starts = nonempty.select("id", F.col("valid_from").alias("t"), F.lit(1).alias("is_start"))
-    ends = nonempty.where(F.col("valid_to").isNotNull()).select(
-        "id", F.col("valid_to").alias("t"), F.lit(0).alias("is_start"))
+    nonempty = F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))
+    starts = history.select(
+        "id", F.col("valid_from").alias("t"), F.lit(1).alias("is_start"),
+        nonempty.cast("int").alias("opens"), F.lit(0).alias("closes"),
+        F.col("valid_to").isNull().cast("int").alias("is_open"),
+        F.coalesce((F.col("valid_to") <= F.col("valid_from")).cast("int"), F.lit(0)).alias("is_empty"))
+    ends = history.where(F.col("valid_to").isNotNull() & nonempty).select(
+        "id", F.col("valid_to").alias("t"), F.lit(0).alias("is_start"), F.lit(0).alias("opens"),
+        F.lit(1).alias("closes"), F.lit(0).alias("is_open"), F.lit(0).alias("is_empty"))
     w = (Window.partitionBy("id").orderBy("t", "is_start")
          .rowsBetween(Window.unboundedPreceding, -1))
     ev = starts.unionByName(ends).select(
-        "id", "is_start",
-        F.coalesce(F.sum("is_start").over(w), F.lit(0)).alias("starts_before"),
-        F.coalesce(F.sum(1 - F.col("is_start")).over(w), F.lit(0)).alias("ends_before"))
-    overlaps = (ev.where("is_start = 1").groupBy("id")
-                .agg(F.sum(F.col("starts_before") - F.col("ends_before")).cast("long").alias("overlaps")))
-    per_id = history.groupBy("id").agg(
-        F.count_if(F.col("valid_to").isNull()).alias("open_versions"),
-        F.count_if(F.col("valid_to") <= F.col("valid_from")).alias("empty_intervals"))
-    return (per_id.join(overlaps, "id", "left")
-            .select("id", "open_versions", F.coalesce("overlaps", F.lit(0)).alias("overlaps"),
-                    "empty_intervals"))
+        "id", "opens", "is_open", "is_empty",
+        (F.coalesce(F.sum("opens").over(w), F.lit(0))
+         - F.coalesce(F.sum("closes").over(w), F.lit(0))).alias("open_before"))
+    return ev.groupBy("id").agg(
+        F.sum("is_open").cast("long").alias("open_versions"),
+        F.sum(F.when(F.col("opens") == 1, F.col("open_before")).otherwise(F.lit(0))).cast("long").alias("overlaps"),
+        F.sum("is_empty").cast("long").alias("empty_intervals"))
 
 
 # Entry points over a catalog folder.
