@@ -258,18 +258,24 @@ def appended_rows(spark: SparkSession, state: LoadState, batch_id: int, empty: b
 
 
 def reconcile(log: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per (file, batch) in the log or the raw table: logged versus present rows."""
-    logged = log.groupBy("path", "batch_id").agg(F.max("rows_loaded").alias("logged_rows"),
-                                                 F.lit(True).alias("__logged"))
-    present = raw.groupBy(F.col("_source_file").alias("path"), F.col("_batch_id").alias("batch_id")) \
-        .agg(F.count(F.lit(1)).alias("raw_rows"))
-    j = logged.join(present, ["path", "batch_id"], "full_outer")
-    raw_rows = F.coalesce("raw_rows", F.lit(0).cast("long"))
-    status = (F.when(F.col("__logged").isNull(), F.lit("unlogged"))
+    """Per (file, batch) in the log or the raw table: logged versus present rows.
+
+    Log rows and raw rows are grouped together per (file, batch): one
+    aggregation, no join.
+    """
+    events = log.select("path", "batch_id", F.lit(1).alias("logged"), F.col("rows_loaded"),
+                        F.lit(0).alias("present")).unionByName(
+        raw.select(F.col("_source_file").alias("path"), F.col("_batch_id").alias("batch_id"),
+                   F.lit(0).alias("logged"), F.lit(None).cast("long").alias("rows_loaded"),
+                   F.lit(1).alias("present")))
+    j = events.groupBy("path", "batch_id").agg(
+        F.max("rows_loaded").alias("logged_rows"), F.sum("logged").alias("__logged"),
+        F.sum("present").cast("long").alias("raw_rows"))
+    status = (F.when(F.col("__logged") == 0, F.lit("unlogged"))
               .when(F.col("logged_rows").isNull(), F.lit("unknown"))
-              .when(F.col("logged_rows") == raw_rows, F.lit("match"))
+              .when(F.col("logged_rows") == F.col("raw_rows"), F.lit("match"))
               .otherwise(F.lit("mismatch")))
-    return j.select("path", "batch_id", "logged_rows", raw_rows.alias("raw_rows"), status.alias("status"))
+    return j.select("path", "batch_id", "logged_rows", "raw_rows", status.alias("status"))
 
 
 # Entry points over a catalog folder.
