@@ -92,17 +92,27 @@ def denormalize_fact(fact: DataFrame, dim_product: DataFrame, dims: dict[str, Da
 
 
 def grain_check(silver: DataFrame, bridges: dict[str, DataFrame], fact: DataFrame) -> DataFrame:
-    """Per silver product: bridge counts, expected and actual fact rows."""
-    out = silver.select(F.col("id").alias("product_id"))
+    """Per silver product: bridge counts, expected and actual fact rows.
+
+    Silver, bridge and fact rows are grouped together by the product key
+    (the hashed id the fact carries): one aggregation, no joins.
+    """
     names = {"brand": "brands", "category": "categories", "country": "countries"}
-    for kind, col in names.items():
-        counts = bridges[kind].groupBy("product_id").agg(F.count(F.lit(1)).alias(col))
-        out = out.join(counts, "product_id", "left")
-    fact_counts = fact.groupBy("product_sk").agg(F.count(F.lit(1)).alias("fact_rows"))
-    out = (out.withColumn("product_sk", surrogate_key("product_id"))
-           .join(fact_counts, "product_sk", "left"))
-    cnt = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in list(names.values()) + ["fact_rows"]}
-    expected = reduce(lambda a, b: a * b, [F.greatest(cnt[c], F.lit(1)) for c in names.values()])
-    return out.select("product_id", *[cnt[c].alias(c) for c in names.values()],
-                      expected.alias("expected_rows"), cnt["fact_rows"].alias("fact_rows"),
-                      (expected == cnt["fact_rows"]).alias("ok"))
+    counted = list(names.values()) + ["fact_rows"]
+
+    def events(df: DataFrame, sk, product_id, hit: str | None) -> DataFrame:
+        return df.select(sk.alias("__sk"), product_id.alias("product_id"),
+                         F.lit(1 if hit is None else 0).alias("__product"),
+                         *[F.lit(1 if c == hit else 0).alias(c) for c in counted])
+
+    parts = [events(silver, surrogate_key("id"), F.col("id"), None)]
+    parts += [events(bridges[kind], surrogate_key("product_id"), F.lit(None).cast("string"), col)
+              for kind, col in names.items()]
+    parts.append(events(fact, F.col("product_sk"), F.lit(None).cast("string"), "fact_rows"))
+    per_product = (reduce(DataFrame.unionByName, parts).groupBy("__sk")
+                   .agg(F.max("product_id").alias("product_id"), F.max("__product").alias("__product"),
+                        *[F.sum(c).cast("long").alias(c) for c in counted])
+                   .where(F.col("__product") == 1))
+    expected = reduce(lambda a, b: a * b, [F.greatest(F.col(c), F.lit(1)) for c in names.values()])
+    return per_product.select("product_id", *names.values(), expected.alias("expected_rows"), "fact_rows",
+                              (expected == F.col("fact_rows")).alias("ok"))
