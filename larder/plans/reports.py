@@ -8,6 +8,7 @@ each product once.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,19 +174,24 @@ def fanout_profile(silver: DataFrame, bridges: dict[str, DataFrame]) -> DataFram
 
     A product's fan-out is max(1,brands) x max(1,categories) x max(1,countries),
     the number of fact rows it produces; the profile shows how the fact grows
-    and how large the largest single product's share is.
+    and how large the largest single product's share is.  Silver and bridge
+    rows are grouped together per product, then per band.
     """
-    out = silver.select(F.col("id").alias("product_id"))
-    sizes = []
-    for kind, df in bridges.items():
-        out = out.join(df.groupBy("product_id").agg(F.count(F.lit(1)).alias(f"n_{kind}")), "product_id", "left")
-        sizes.append(F.greatest(F.coalesce(F.col(f"n_{kind}"), F.lit(0)), F.lit(1)))
-    fanout = sizes[0] * sizes[1] * sizes[2]
+    kinds = list(bridges)
+    parts = [silver.select(F.col("id").alias("product_id"), F.lit(1).alias("__product"),
+                           *[F.lit(0).alias(k) for k in kinds])]
+    parts += [df.select("product_id", F.lit(0).alias("__product"),
+                        *[F.lit(1 if k == kind else 0).alias(k) for k in kinds])
+              for kind, df in bridges.items()]
+    per_product = (reduce(DataFrame.unionByName, parts).groupBy("product_id")
+                   .agg(F.max("__product").alias("__product"), *[F.sum(k).alias(k) for k in kinds])
+                   .where(F.col("__product") == 1))
+    fanout = reduce(lambda a, b: a * b, [F.greatest(F.col(k), F.lit(1)) for k in kinds])
     band = F.lit(f">{FANOUT_BANDS[-1]}")
     for lo, hi in reversed(list(zip([0] + FANOUT_BANDS, FANOUT_BANDS))):
         label = f"{lo + 1}" if lo + 1 == hi else f"{lo + 1}-{hi}"
         band = F.when(fanout <= hi, F.lit(label)).otherwise(band)
-    return (out.select(fanout.alias("fanout"), band.alias("fanout_band"))
+    return (per_product.select(fanout.alias("fanout"), band.alias("fanout_band"))
             .groupBy("fanout_band").agg(F.count(F.lit(1)).alias("products"),
                                         F.sum("fanout").cast("long").alias("fact_rows"),
                                         F.max("fanout").cast("long").alias("max_fanout")))
