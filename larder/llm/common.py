@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from larder.catalog import read_table
 
@@ -37,7 +39,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
+def chunks(batches: Iterator[pa.RecordBatch], column: str | int = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``limit`` bytes of text, or one row."""
     for batch in batches:
@@ -58,3 +60,33 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(offsets) - 1,
         [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def annotate(docs: DataFrame, keep: list[str], name: str, fields: str,
+             measure: Callable[[pa.Array], dict[str, object]]) -> DataFrame:
+    """The ``keep`` columns and one struct ``name`` that ``measure`` computes from runs of whole texts.
+
+    ``fields`` is the struct's DDL; ``measure`` takes an Arrow array of texts and returns a
+    sequence for each field.  Texts are not shuffled, nor read by later steps unless kept.
+    """
+    struct = StructType.fromDDL(fields)
+    schema = StructType([docs.schema[c] for c in keep] + [StructField(name, struct)])
+    types = [to_arrow_type(f.dataType) for f in struct]
+    names = struct.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, len(keep)):
+            found = measure(batch.column(len(keep)))
+            values = pa.StructArray.from_arrays(
+                [pa.array(found[n], t) for n, t in zip(names, types, strict=True)], names)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], values], [*keep, name])
+
+    return docs.select(*keep, F.col("text").alias(unused_name(docs, "text"))).mapInArrow(run, schema)
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it, whatever its case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
