@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from larder.catalog import read_table
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
 CHUNK_BYTES = 6 << 20
 
+ODD = np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
@@ -90,3 +94,35 @@ def unused_name(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers; distinct numbers stay distinct."""
+    x = (x ^ (x >> np.uint64(32))) * _FACTOR
+    return x ^ (x >> np.uint64(32))
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
+    ups, downs = np.full(size, ODD), np.full(size, np.uint64(pow(int(ODD), -1, 1 << 64)))
+    ups[0] = downs[0] = 1
+    return np.cumprod(ups, dtype=np.uint64), np.cumprod(downs, dtype=np.uint64)
+
+
+def run_hashes(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, begin and end of every run of non-zero values; runs also end at the ``offsets``.
+
+    The hash depends on the run's values alone: it is the difference of two prefix sums of a
+    polynomial, shifted back to the run's begin.
+    """
+    if not len(values):
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    inside = values > 0
+    edge = np.zeros(len(values) + 1, bool)
+    edge[offsets] = True
+    begins = np.flatnonzero(inside & (np.concatenate([[True], ~inside[:-1]]) | edge[:-1]))
+    ends = np.flatnonzero(inside & (np.concatenate([~inside[1:], [True]]) | edge[1:])) + 1
+    ups, downs = _powers(1 << int(len(values)).bit_length())
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * ups[:len(values)], dtype=np.uint64)])
+    return mix((total[ends] - total[begins]) * downs[begins]), begins, ends
