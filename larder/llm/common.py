@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from larder.catalog import read_table
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -123,6 +123,6 @@ def run_hashes(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     edge[offsets] = True
     begins = np.flatnonzero(inside & (np.concatenate([[True], ~inside[:-1]]) | edge[:-1]))
     ends = np.flatnonzero(inside & (np.concatenate([~inside[1:], [True]]) | edge[1:])) + 1
-    ups, downs = _powers(1 << int(len(values)).bit_length())
+    ups, downs = _powers(1 << (len(values) - 1).bit_length())
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * ups[:len(values)], dtype=np.uint64)])
     return mix((total[ends] - total[begins]) * downs[begins]), begins, ends

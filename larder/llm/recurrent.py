@@ -74,7 +74,7 @@ def log_probabilities(states: np.ndarray, targets: np.ndarray, weights: Weights)
     return out
 
 
-def score_texts(tokens: np.ndarray, offsets: np.ndarray, end: int, weights: Weights, window: int = 256) -> np.ndarray:
+def score_texts(tokens: np.ndarray, offsets: np.ndarray, end: int, weights: Weights, window: int = 64) -> np.ndarray:
     """Natural log-likelihood of each text (``tokens`` between ``offsets``); ``end`` precedes the first token.
 
     Texts run side by side; the state is carried over from window to window to the text's end.
