@@ -1,7 +1,8 @@
 """Web archives (WARC) with a record index.
 
 Writing: each task appends its pages to an archive of its own and returns an
-index row per record: archive, offset, length, URL and payload digest.  The
+index row per record: archive, offset, length, URL and payload digest.  Records
+are compressed one by one, as is usual, so each can be read alone.  The
 index is written as a table right away.  A payload that an earlier page
 already has becomes a revisit record, which refers to that page and holds no
 body.  A task that is repeated writes another archive; only the one whose
@@ -17,6 +18,7 @@ mounted path, HDFS or an object store.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -54,12 +56,12 @@ def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int |
             f"WARC-Record-ID: <urn:page:{page_id}>\r\nWARC-Date: 1970-01-01T00:00:00Z\r\n"
             f"WARC-Target-URI: {' '.join(url.split())}\r\nWARC-Payload-Digest: sha256:{digest}\r\n{revisit}"
             f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}")
-    return head.encode() + END + block + END
+    return gzip.compress(head.encode() + END + block + END, compresslevel=1, mtime=0)
 
 
 def parse_record(data: bytes) -> dict[str, object]:
     """``type``, ``page_id``, ``url``, ``refers_to``, ``digest``, ``payload`` and its full ``payload_bytes``."""
-    head, _, rest = data.partition(END)
+    head, _, rest = gzip.decompress(data).partition(END)
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:] if ": " in line)
     http, _, payload = rest[:int(fields["Content-Length"])].partition(END)
 
@@ -94,7 +96,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             return
         store, root = open_folder(folder)
         store.create_dir(root)
-        name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc"
+        name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
         with store.open_output_stream(f"{root}/{name}") as out:
             offset = 0
             for batch in (b for group in ([first], batches) for b in group):
@@ -164,8 +166,10 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                         pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()), strict=True)],
                     ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    stretch = F.floor(F.col("offset") / (4 * MAX_READ))  # a large archive is read by several tasks
-    return (selected.select("archive", "offset", "length").repartition("archive", stretch)
+    # tasks are dealt by the bytes they fetch, which the small index rows don't show
+    stretch = F.floor(F.col("offset") / (2 * MAX_READ))
+    tasks = selected.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0] // (2 * MAX_READ) + 1
+    return (selected.select("archive", "offset", "length").repartition(tasks, "archive", stretch)
             .sortWithinPartitions("archive", "offset").mapInArrow(read, RECORDS))
 
 
