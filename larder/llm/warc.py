@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         store, root = open_folder(folder)
         store.create_dir(root)
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(f"{root}/{name}") as out:
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             offset = 0
             for batch in (b for group in ([first], batches) for b in group):
                 rows = []
