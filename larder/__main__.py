@@ -13,9 +13,8 @@ from __future__ import annotations
 
 import argparse
 import importlib
-from datetime import datetime
+from datetime import datetime, timezone
 
-from larder.config import RUN_TS
 from larder.session import build_session
 
 
@@ -31,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     refresh = sub.add_parser("refresh", help="raw table to silver, histories, dimensions, bridges and fact")
     refresh.add_argument("--catalog", required=True)
     refresh.add_argument("--store", required=True)
-    refresh.add_argument("--run-ts", type=_ts, default=RUN_TS)
+    refresh.add_argument("--run-ts", type=_ts, default=None, help="the current time when omitted")
 
     load = sub.add_parser("load", help="append new landing files to the raw table")
     load.add_argument("--landing", required=True)
@@ -56,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "refresh":
         from larder.plans.refresh import warehouse_refresh
-        warehouse_refresh(spark, args.catalog, run_ts=args.run_ts, store_root=args.store).show(truncate=False)
+        warehouse_refresh(spark, args.catalog, run_ts=args.run_ts or datetime.now(timezone.utc), store_root=args.store).show(truncate=False)
     elif args.command == "load":
         from larder.plans.ingest import LoadState, run_load
         rows = run_load(spark, args.landing, LoadState(args.state), args.batch)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import materialize
+
 
 def number_in_order(df: DataFrame, bucket: Column, order: Sequence[Column],
                     out: str = "row_id", extra: dict[str, Column] | None = None) -> DataFrame:
@@ -24,14 +26,14 @@ def number_in_order(df: DataFrame, bucket: Column, order: Sequence[Column],
     example ``lag`` to find the first row of a group), so they share its sort.
     ``order`` must be a total order up to rows that are interchangeable.
     """
-    d = df.withColumn("__bucket", bucket)
+    # Written once: the numbering and the bucket sizes need different columns, so
+    # Spark would otherwise compute the rows for each of them.
+    d = materialize(df.withColumn("__bucket", bucket), "rows-to-number")
     w = Window.partitionBy("__bucket").orderBy(*order)
     numbered = d.withColumn("__rn", F.row_number().over(w))
     for name, expr in (extra or {}).items():
         numbered = numbered.withColumn(name, expr.over(w))
-    # Bucket sizes come from the numbered rows, so the input is shuffled into
-    # buckets once and both branches read that same exchange.
-    sizes = numbered.groupBy("__bucket").agg(F.max("__rn").alias("__n"))
+    sizes = d.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     # The offsets table holds one row per bucket: a bounded broadcast.

@@ -31,10 +31,14 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: str,
     ``source`` must hold one row per key.  Untracked columns of a stored
     version never change.  New versions take their other columns from the
     source (columns the source lacks are NULL).  Running the merge again with
-    the same source changes nothing.
+    the same source changes nothing.  A version that began at ``run_ts`` itself
+    is replaced rather than closed, so no interval is empty and no key repeats.
+    A run time before the newest version is refused.
     """
     cols = history.columns
     ts = F.lit(run_ts).cast("timestamp")
+    if history.where(F.col(valid_from) > ts).limit(1).count():
+        raise ValueError(f"run time {run_ts} is earlier than the newest version in the history")
     open_rows = history.where(F.col(valid_to).isNull())
     closed_rows = history.where(F.col(valid_to).isNotNull())
 
@@ -43,7 +47,8 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: str,
     joined = open_rows.alias("h").join(
         src_tracked.alias("s"), F.col(f"h.{key}") == F.col(f"s.{key}"), "left")
     differs = F.col(f"s.{key}").isNotNull() & ~_same(tracked, "h", "s")
-    reviewed = joined.select(*[
+    replaced = differs & (F.col(f"h.{valid_from}") == ts)
+    reviewed = joined.where(~replaced).select(*[
         (F.when(differs, ts).otherwise(F.col(f"h.{c}")) if c == valid_to else F.col(f"h.{c}")).alias(c)
         for c in cols
     ])

@@ -3,9 +3,10 @@
 Both jobs are restartable.  The crawl lands data before it records pages in
 the manifest, and on start it first records any landed page the manifest
 lacks, so a stop between the two writes neither loses nor repeats a page.
-The load appends each batch to its own partition of the raw table and
-records files in the load log after the data; on start it first logs files
-whose rows are already in the raw table or the quarantine.
+The load first records which files a batch holds, then appends the batch to
+its own partition of the raw table, and logs its files last.  A batch that has
+a file list but no log rows was stopped on the way; the next load writes it
+again as a whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from larder import catalog
 from larder.config import MAX_RECORDS_PER_FILE, STAGED_FILE_PATTERN
 from larder.schemas import MANIFEST, PRODUCT_FIELDS, TEXT_FIELDS
-from larder.session import new_work_dir
+from larder.session import materialize, new_work_dir
 from larder.sources import landing
 from larder.sources.fetch import recorded_fetch
 from larder.sources.pages import flatten_products, is_json_object
@@ -67,7 +68,7 @@ def landed_pages(spark: SparkSession, state: CrawlState) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], "crawl_id string, page long")
     part = r"crawl_id=([^/]*)/page=([0-9]+)/"
-    return (files.select(F.regexp_extract("path", part, 1).alias("crawl_id"),
+    return (files.select(landing.decoded(F.regexp_extract("path", part, 1)).alias("crawl_id"),
                          F.regexp_extract("path", part, 2).cast("long").alias("page"))
             .where(F.col("crawl_id") != "").distinct())
 
@@ -130,7 +131,8 @@ def read_crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     except AnalysisException:
         empty = "crawl_id string, page long, position int, " + ", ".join(f"{c} string" for c in PRODUCT_FIELDS)
         return spark.createDataFrame([], empty)
-    w = Window.partitionBy("file_path").orderBy("scan_pos")
+    # a page's files are numbered in writing order, so positions run on from one to the next
+    w = Window.partitionBy(*PAGE).orderBy("file_path", "scan_pos")
     return df.select(*PAGE, (F.row_number().over(w) - 1).cast("int").alias("position"), *PRODUCT_FIELDS)
 
 
@@ -160,6 +162,10 @@ class LoadState:
     def quarantine_path(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine"
 
+    @property
+    def plan_path(self) -> str:
+        return f"{self.root.rstrip('/')}/load_plan"
+
 
 LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch_id", T.LongType()),
                            T.StructField("loaded_at", T.TimestampType()),
@@ -172,6 +178,45 @@ def load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None = Non
     return own if seed is None else seed.select(*LOG_SCHEMA.fieldNames()).unionByName(own)
 
 
+PLAN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("owner", T.StringType()),
+                            T.StructField("batch_id", T.LongType())])
+
+
+def load_plan(spark: SparkSession, state: LoadState) -> DataFrame:
+    """The files of every batch that was ever started, and who started it."""
+    return _read_or_empty(spark, state.plan_path, PLAN_SCHEMA)
+
+
+def next_batch_id(spark: SparkSession, state: LoadState, seed_log: DataFrame | None, least: int = 1) -> int:
+    """An id above those of all batches started or logged so far."""
+    used = load_log(spark, state, seed_log).select("batch_id").unionByName(load_plan(spark, state).select("batch_id"))
+    newest = used.agg(F.max("batch_id")).first()[0]
+    return max(least, (newest or 0) + 1)
+
+
+def plan_batch(files: DataFrame, state: LoadState, batch_id: int, owner: str = "load") -> None:
+    """Record the files of a batch before any of its data is written; fails if the id is taken."""
+    (files.select("path", F.lit(owner).alias("owner"))
+     .write.mode("errorifexists").parquet(f"{state.plan_path}/batch_id={batch_id}"))
+
+
+def finish_batches(spark: SparkSession, landing_root: str, state: LoadState, loaded_at: datetime) -> set[int]:
+    """Write the batches again that were started but not logged; returns their ids."""
+    logged = load_log(spark, state).select("batch_id").distinct()
+    rows = load_plan(spark, state).join(logged, "batch_id", "left_anti").select("batch_id", "path").collect()
+    for batch_id in sorted({r["batch_id"] for r in rows}):
+        _load_files(spark, landing_root, sorted(r["path"] for r in rows if r["batch_id"] == batch_id),
+                    state, batch_id, loaded_at)
+    return {r["batch_id"] for r in rows}
+
+
+def _load_files(spark: SparkSession, landing_root: str, paths: list[str], state: LoadState, batch_id: int,
+                loaded_at: datetime) -> None:
+    records = landing.read_records(spark, landing_root, paths)
+    typed = landing.tolerant_types(landing.data_records(records))
+    write_batch(typed, state, batch_id, spark.createDataFrame([(p,) for p in paths], "path string"), loaded_at)
+
+
 def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFrame,
                 loaded_at: datetime) -> None:
     """Write one batch: accepted rows, quarantined rows, then the log of its files.
@@ -179,6 +224,7 @@ def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFr
     Each goes to the batch's own partition folder, replaced as a whole, so
     writing the same batch again gives the same tables.
     """
+    typed = materialize(typed, "typed-records")  # accepted and rejected rows come from one parse
     raw_dir = f"{state.raw_path}/_batch_id={batch_id}"
     (typed.where("accepted")
      .select(*PRODUCT_FIELDS, F.col("path").alias("_source_file"),
@@ -196,25 +242,6 @@ def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFr
      .write.mode("overwrite").parquet(f"{state.log_path}/batch_id={batch_id}"))
 
 
-def recover_load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None,
-                     loaded_at: datetime) -> None:
-    """Log files whose batch reached the raw table or quarantine but not the log."""
-    raw = _read_or_empty(spark, state.raw_path, T.StructType([
-        T.StructField("_source_file", T.StringType()), T.StructField("_batch_id", T.LongType())]))
-    bad = _read_or_empty(spark, state.quarantine_path, T.StructType([
-        T.StructField("path", T.StringType()), T.StructField("_batch_id", T.LongType())]))
-    seen = (raw.select(F.col("_source_file").alias("path"), F.col("_batch_id").alias("batch_id"))
-            .unionByName(bad.select("path", F.col("_batch_id").alias("batch_id"))))
-    counts = raw.groupBy(F.col("_source_file").alias("path"), F.col("_batch_id").alias("batch_id")) \
-        .agg(F.count(F.lit(1)).alias("rows_loaded"))
-    missing = (seen.distinct().join(load_log(spark, state, seed).select("path"), "path", "left_anti")
-               .join(counts, ["path", "batch_id"], "left"))
-    if missing.take(1):
-        (missing.select("path", "batch_id", F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
-                        F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
-         .write.mode("append").partitionBy("batch_id").parquet(state.log_path))
-
-
 def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id: int,
              listing: DataFrame | None = None, seed_log: DataFrame | None = None,
              loaded_at: datetime | None = None, pattern: str = STAGED_FILE_PATTERN) -> DataFrame:
@@ -223,10 +250,14 @@ def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id:
     Accepted records go to ``products_raw/_batch_id=<batch>``, rejected ones
     with path, record number and reason to the quarantine, then every new file
     is logged with its accepted row count, including files with no records.
-    Returns the appended rows.
+    Batches that an earlier run left unfinished are completed first.  If
+    ``batch_id`` is one of them, files that arrived since wait for the next
+    load; an id that is already loaded is refused.  Returns the batch's rows.
     """
     loaded_at = loaded_at or datetime.now(timezone.utc)
-    recover_load_log(spark, state, seed_log, loaded_at)
+    finished = finish_batches(spark, landing_root, state, loaded_at)
+    if batch_id in finished:
+        return appended_rows(spark, state, batch_id)
     log = load_log(spark, state, seed_log)
     listing = listing if listing is not None else landing.list_files(spark, landing_root)
     new = landing.staged_files(listing, pattern).select("path").join(log.select("path"), "path", "left_anti")
@@ -236,11 +267,8 @@ def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id:
         return appended_rows(spark, state, batch_id, empty=True)
     if log.where(F.col("batch_id") == batch_id).limit(1).count():
         raise ValueError(f"batch {batch_id} was already loaded; batch ids are never reused")
-
-    records = landing.read_records(spark, landing_root, paths)
-    typed = landing.tolerant_types(landing.data_records(records))
-    files = spark.createDataFrame([(p,) for p in paths], "path string")
-    write_batch(typed, state, batch_id, files, loaded_at)
+    plan_batch(spark.createDataFrame([(p,) for p in paths], "path string"), state, batch_id)
+    _load_files(spark, landing_root, paths, state, batch_id, loaded_at)
     return appended_rows(spark, state, batch_id)
 
 

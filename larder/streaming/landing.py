@@ -1,11 +1,12 @@
 """Load landing files as a file stream, each file once.
 
-The landing folder is read as a stream of CSV files (product files only, by
-name pattern).  Each micro-batch is loaded like a batch load: its records
-are numbered per file, typed, split into accepted rows and quarantined
-rows, and written, with the log of its files, to the folders of batch
-``first_batch_id + micro-batch id``.  Re-running a micro-batch after a
-failure rewrites the same folders, and files already in the load log under
+The landing folder is read as a stream of CSV files, of which those that a
+batch load would take are kept.  Each micro-batch is loaded like a batch load:
+its records are numbered per file, typed, split into accepted rows and
+quarantined rows, and written with the log of its files.  A micro-batch takes
+the next free batch id and records it with its file list before writing, so it
+never meets another load's rows.  When it runs again after a failure it finds
+that record and rewrites the same folders.  Files already in the load log under
 another batch are skipped, so every file is loaded exactly once.
 """
 
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.config import LOAD_BATCH_ID, STAGED_FILE_PATTERN
-from larder.plans.ingest import LoadState, load_log, write_batch
+from larder.plans.ingest import LoadState, load_log, load_plan, next_batch_id, plan_batch, write_batch
 from larder.schemas import PRODUCT_FIELDS
+from larder.session import materialize
 from larder.sources import landing
 
 
@@ -27,31 +29,38 @@ from larder.sources import landing
 FILES_PER_BATCH = 1000
 
 
-def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = FILES_PER_BATCH,
-                   name_glob: str = "product_part_*.csv") -> DataFrame:
+def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Records of new landing files, with their file and scan position."""
     reader = (spark.readStream.schema(landing.RECORD_SCHEMA).options(**landing.READ_OPTIONS)
-              .option("header", "false").option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", name_glob))
+              .option("header", "false").option("recursiveFileLookup", "true"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(landing_root).select("*", F.col("_metadata.file_path").alias("__file"))
 
 
-def load_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, state: LoadState,
-                     seed_log: DataFrame | None, pattern: str, loaded_at: datetime | None) -> None:
+def load_micro_batch(batch: DataFrame, owner: str, landing_root: str, state: LoadState,
+                     seed_log: DataFrame | None, pattern: str, loaded_at: datetime | None,
+                     first_batch_id: int = LOAD_BATCH_ID) -> None:
+    """Load one micro-batch; ``owner`` names the stream and the micro-batch in the load plan."""
     spark = batch.sparkSession
+    planned = load_plan(spark, state).where(F.col("owner") == owner).select("batch_id").first()
+    batch_id = planned[0] if planned else next_batch_id(spark, state, seed_log, first_batch_id)
     scanned = batch.select("*", F.monotonically_increasing_id().alias("__scan_pos"))
     w = Window.partitionBy("__file").orderBy("__scan_pos")
     values = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in PRODUCT_FIELDS]
-    records = scanned.select(landing.relative_path(F.col("__file"), landing_root).alias("path"),
+    records = scanned.select(landing.scanned_path(F.col("__file"), landing_root).alias("path"),
                              F.row_number().over(w).cast("long").alias("record_index"), *values)
     records = records.where(F.col("path").rlike(f"^(?:{pattern})$"))
     done_elsewhere = (load_log(spark, state, seed_log).where(F.col("batch_id") != batch_id)
                       .select("path"))
     records = records.join(done_elsewhere, "path", "left_anti")
+    files = materialize(records.select("path").distinct(), "batch-files")
+    if not files.take(1):
+        return
+    if not planned:
+        plan_batch(files, state, batch_id, owner)
     typed = landing.tolerant_types(landing.data_records(records))
-    write_batch(typed, state, batch_id, records.select("path"), loaded_at or datetime.now(timezone.utc))
+    write_batch(typed, state, batch_id, files, loaded_at or datetime.now(timezone.utc))
 
 
 def start_load(spark: SparkSession, landing_root: str, state: LoadState, checkpoint_dir: str,
@@ -60,7 +69,8 @@ def start_load(spark: SparkSession, landing_root: str, state: LoadState, checkpo
                available_now: bool = True, loaded_at: datetime | None = None) -> StreamingQuery:
     """Start the loading query; with ``available_now`` it stops once every file is loaded."""
     def each(batch: DataFrame, epoch: int) -> None:
-        load_micro_batch(batch, first_batch_id + epoch, landing_root, state, seed_log, pattern, loaded_at)
+        load_micro_batch(batch, f"{checkpoint_dir}#{epoch}", landing_root, state, seed_log, pattern, loaded_at,
+                         first_batch_id)
 
     writer = (landing_stream(spark, landing_root, files_per_batch).writeStream
               .foreachBatch(each).option("checkpointLocation", checkpoint_dir))

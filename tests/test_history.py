@@ -1,5 +1,8 @@
 """SCD Type 2 merges: worked two-run case, laws, and the history queries."""
 
+from datetime import datetime, timedelta, timezone
+
+import pytest
 from pyspark.sql import functions as F
 
 from larder.operators.scd2 import add_new_members, classify_changes, scd2_merge
@@ -93,3 +96,14 @@ def test_merge_refuses_repeated_source_ids(spark):
     with pytest.raises(DuplicateKeyError):
         require_unique_keys(twice, "id")
     require_unique_keys(silver(spark, [("1", "A", 1.0), ("2", "A", 1.0)], T1), "id")
+
+
+def test_merge_at_the_same_and_an_earlier_time(spark):
+    at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    empty = spark.createDataFrame([], "id string, name string, valid_from timestamp, valid_to timestamp")
+    first = scd2_merge(empty, spark.createDataFrame([("a", "x")], "id string, name string"), "id", ["name"], at)
+    changed = spark.createDataFrame([("a", "y")], "id string, name string")
+    same = scd2_merge(first, changed, "id", ["name"], at)
+    assert [(r.id, r.name, r.valid_to) for r in same.collect()] == [("a", "y", None)]
+    with pytest.raises(ValueError):
+        scd2_merge(first, changed, "id", ["name"], at - timedelta(days=1))

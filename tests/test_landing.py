@@ -1,8 +1,10 @@
 """Landing CSV files: exact round trip, record parsing, typed load and restartable jobs."""
 
 import os
+import shutil
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.plans import ingest
@@ -86,9 +88,10 @@ def test_load_once_and_recover(spark, work_dir):
     assert first == 5
     assert ingest.run_load(spark, root, state, batch_id=2).count() == 0
     write(root, "d3/product_part_9.csv", HEADER + "7,c,n,,,,,,1,1\n")
-    # A stop after the raw write but before the log: the rerun logs the batch instead of reloading it.
+    # A stop after the raw write but before the log: the rerun completes the batch instead of loading it twice.
     records = landing.read_records(spark, root, ["d3/product_part_9.csv"])
     typed = landing.tolerant_types(landing.data_records(records))
+    ingest.plan_batch(records.select("path").distinct(), state, 3)
     typed.where("accepted").select(*PRODUCT_FIELDS, F.col("path").alias("_source_file"),
                                    (F.col("record_no") - 1).alias("_ingest_seq")) \
         .write.parquet(f"{state.raw_path}/_batch_id=3")
@@ -131,3 +134,41 @@ def test_crawl_recovers_landed_pages(spark, work_dir):
     rows = ingest.run_crawl(spark, pages, recorded_fetch(pages), state, run_id="again")
     assert rows.count() == 0
     assert {r.page for r in ingest.manifest(spark, state).collect()} == {7}
+
+
+@pytest.mark.parametrize("stop", ["plan", "raw", "quarantine"])
+@pytest.mark.parametrize("again", [5, 6])
+def test_stopped_load_is_completed(spark, work_dir, monkeypatch, stop, again):
+    """A load that stops after any of its writes loses nothing, whichever id the rerun has."""
+    root, state = os.path.join(work_dir, "in"), ingest.LoadState(os.path.join(work_dir, "state"))
+    write(root, "d/product_part_1.csv", HEADER + "1,c,n,,,,,,1,1\n2,c,n,,,,,,bad,1\n")  # made-up records
+    write(root, "d/product_part_2.csv", HEADER + "3,c,n,,,,,,bad,1\n")
+    whole = ingest.write_batch
+
+    def stopped(typed, state, batch_id, files, loaded_at):
+        if stop != "plan":
+            whole(typed, state, batch_id, files, loaded_at)
+            shutil.rmtree(f"{state.log_path}/batch_id={batch_id}")
+        if stop == "raw":
+            shutil.rmtree(f"{state.quarantine_path}/_batch_id={batch_id}")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(ingest, "write_batch", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.run_load(spark, root, state, batch_id=5)
+    monkeypatch.setattr(ingest, "write_batch", whole)
+    assert ingest.run_load(spark, root, state, batch_id=again).count() == (1 if again == 5 else 0)
+    assert spark.read.parquet(state.raw_path).count() == 1
+    assert sorted(r.record_no for r in spark.read.parquet(state.quarantine_path).collect()) == [1, 2]
+    assert sorted(r.path for r in ingest.load_log(spark, state).collect()) == [
+        "d/product_part_1.csv", "d/product_part_2.csv"]
+
+
+def test_field_counts_and_paths(spark, work_dir):
+    long_text = "x" * 100_000
+    write(work_dir, "d one/product_part_1.csv", HEADER + '1,c,5" pie,6" pie,,,,,,1,1\n' + f'2,"{long_text}"\n')
+    records = landing.read_records(spark, work_dir, ["d one/product_part_1.csv"])
+    assert [tuple(r) for r in records.select("path", "fields").orderBy("fields").collect()] == [
+        ("d one/product_part_1.csv", n) for n in (2, 10, 11)]
+    found = landing.validate_files(listing_of(spark, work_dir), records).select("path", "long_records").collect()
+    assert [tuple(r) for r in found] == [("d one/product_part_1.csv", 1)]

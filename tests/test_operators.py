@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import graph
 from larder.operators.dedup import newest_per_key
 from larder.operators.graph import connected_components
 from larder.operators.numbering import hash_prefix_bucket, number_in_order
@@ -68,3 +70,22 @@ def test_components_long_chain_and_hot_hub(spark):
     got = connected_components(spark.createDataFrame([(n,) for n in nodes], "node string"),
                                spark.createDataFrame(edges, "node string, hub string"))
     assert dict((r.node, r.component) for r in got.collect()) == union_find(nodes, edges)
+
+
+@pytest.mark.parametrize("kind", ["ascending", "descending", "shuffled", "least_last"])
+def test_long_chain_is_one_component(spark, monkeypatch, kind):
+    """Rounds grow with the logarithm of a chain's length, whatever its order."""
+    chain = list(range(1000))
+    if kind == "descending":
+        chain.reverse()
+    elif kind == "shuffled":
+        random.Random(5).shuffle(chain)
+    elif kind == "least_last":
+        chain = [*range(1, 1000), 0]
+    rounds, hook = [], graph._hook
+    monkeypatch.setattr(graph, "_hook", lambda *a: rounds.append(1) or hook(*a))
+    edges = spark.createDataFrame([(node, hub) for hub in range(999) for node in chain[hub:hub + 2]],
+                                  "node long, hub long")
+    found = graph.connected_components(edges.select("node"), edges)
+    assert [tuple(r) for r in found.select("component").distinct().collect()] == [(0,)]
+    assert len(rounds) <= 14

@@ -3,7 +3,7 @@
 import os
 from datetime import datetime, timezone
 
-from larder.plans.ingest import LoadState, load_log
+from larder.plans.ingest import LoadState, load_log, run_load
 from larder.schemas import PRODUCT_FIELDS
 from larder.streaming import landing as landing_stream
 from larder.streaming import pages as page_stream
@@ -56,3 +56,17 @@ def test_landing_stream_restart_and_skips(spark, work_dir):
     assert spark.read.parquet(state.quarantine_path).count() == 1
     logged = {r.path for r in load_log(spark, state).collect()}
     assert logged == {"a/product_part_1.csv", "b/product_part_2.csv"}
+
+
+def test_stream_after_batch_load_keeps_everything(spark, work_dir):
+    """Batch and stream take the same files, and neither overwrites the other's rows."""
+    first, second = os.path.join(work_dir, "first"), os.path.join(work_dir, "second")
+    state = LoadState(os.path.join(work_dir, "state"))
+    write_file(first, "a/product_part_1.csv", "1,c,n,,,,,,1,1\n")
+    run_load(spark, first, state, batch_id=18)
+    write_file(second, "b/old_product_part_2.csv", "2,c,n,,,,,,1,1\n3,c,n,,,,,,bad,1\n")
+    write_file(second, "b/product_part_3.csv", "4,c,n,,,,,,1,1\n")
+    landing_stream.start_load(spark, second, state, os.path.join(work_dir, "ckpt")).awaitTermination()
+    assert sorted(r.id for r in spark.read.parquet(state.raw_path).collect()) == ["1", "2", "4"]
+    assert spark.read.parquet(state.quarantine_path).count() == 1
+    assert load_log(spark, state).groupBy("path").count().where("count = 1").count() == 3
