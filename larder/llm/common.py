@@ -26,6 +26,11 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
 
 
+def identified(docs: DataFrame) -> DataFrame:
+    """The documents that have an id; a row without one can't be named in a result."""
+    return docs.where("doc_id is not null")
+
+
 def fold(column: str, folds: int) -> Column:
     """Fold number of a row: crc32 of the id written as text, modulo ``folds``."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.common import annotate, documents, text_buffer, unused_name
+from larder.llm.common import annotate, documents, identified, text_buffer, unused_name
 from larder.session import materialize
 
 SLOTS = 4
@@ -129,7 +129,7 @@ def text_digests(docs: DataFrame) -> DataFrame:
         ends = offsets.tolist()
         return {"digest": [hashlib.sha256(text[a:b]).digest() for a, b in zip(ends, ends[1:], strict=False)]}
 
-    return annotate(docs, ["doc_id"], "of", "digest binary", digest).select("doc_id", "of.digest")
+    return annotate(identified(docs), ["doc_id"], "of", "digest binary", digest).select("doc_id", "of.digest")
 
 
 def live_digests(digests: DataFrame, index: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from larder.llm import recurrent
-from larder.llm.common import chunks, documents, mix, run_hashes, text_buffer
+from larder.llm.common import chunks, documents, identified, mix, run_hashes, text_buffer
 from larder.session import materialize
 
 FOLDS, HELD_OUT = 10, 0
@@ -106,7 +106,7 @@ def tokenized_blocks(docs: DataFrame) -> DataFrame:
                            ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
                            *((n, pa.binary()) for n in ("tokens", "words", "counts", "sample"))]))
 
-    return docs.select("doc_id", "text").mapInArrow(tokenize, BLOCKS)
+    return identified(docs).select("doc_id", "text").mapInArrow(tokenize, BLOCKS)
 
 
 def count_words(blocks: DataFrame, parts: int) -> DataFrame:

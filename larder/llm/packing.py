@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import codec, read_tokenizer
-from larder.llm.common import chunks, documents
+from larder.llm.common import chunks, documents, identified
 
 SEPARATOR_ID = 1
 WINDOW = 2048
@@ -104,7 +104,7 @@ def pack_documents(docs: DataFrame, spec: str, window: int = WINDOW, shard_docs:
 
     A null or empty text is just the separator.  Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = identified(docs).select("doc_id", "text")
     shards = max(1, -(-docs.count() // shard_docs))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

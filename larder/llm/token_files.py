@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.bpe import codec, read_tokenizer
-from larder.llm.common import chunks, documents
+from larder.llm.common import chunks, documents, identified
 from larder.session import new_work_dir
 
 END_ID = 2
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, spec: str, path: str, end_id: int = END_I
             ], ["part", "part_start", "doc_id", "ids"])
             done += int(offsets[-1])
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (identified(docs).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(encode, "part int, part_start long, doc_id long, ids array<int>")
      .write.options(**ORC_OPTIONS).orc(path))
 

@@ -86,8 +86,9 @@ def revisits(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write every page to archives in the new folder and return the index, already written as a table.
 
-    A null page or URL counts as empty.
+    A null page or URL counts as empty.  A page without an id can't be referred to and is left out.
     """
+    pages = pages.where("page_id is not null")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if b.num_rows)
