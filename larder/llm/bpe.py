@@ -38,7 +38,7 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # Stands for the end-of-word suffix while merging; this byte is never part of UTF-8 text.
 WORD_END = b"\xff"
 # Distinct fragments remembered by one Python worker.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 200_000
 WHITE = (9, 10, 11, 12, 13, 32)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from larder.catalog import read_table
 
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -62,6 +62,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str | int = "text",
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()  # Python workers live on after the task
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:

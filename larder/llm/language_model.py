@@ -38,6 +38,8 @@ from larder.session import materialize
 FOLDS, HELD_OUT = 10, 0
 SHAPES = 32
 FREQUENT_WORDS = 1024
+# Text per block: larger blocks run more documents side by side.
+BLOCK_BYTES = 4 << 20
 SMOOTHING = 0.1
 END = np.uint64(SHAPES)  # the key of the end token; word keys are spread over 64 bits
 # Training reads this share of each block's training tokens, or all of a block up to the minimum.
@@ -85,7 +87,7 @@ def tokenized_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents as numbers into the block's own sorted list of distinct words."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(chunks(batches)):
+        for number, batch in enumerate(chunks(batches, limit=BLOCK_BYTES)):
             keys, offsets = word_keys(batch.column("text"))
             lengths = np.diff(offsets)
             ids = batch.column("doc_id").to_pylist()
