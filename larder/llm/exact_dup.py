@@ -166,7 +166,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     All columns are kept.  Rows that repeat an id stay together if that id is kept.
     """
     key = unused_name(docs, "keep_id")
-    kept = live_digests(text_digests(docs)).select(F.col("keep_id").alias(key))
+    # written first: digesting and indexing in one task would take two Python workers for it
+    digests = materialize(text_digests(docs), "digests")
+    kept = live_digests(digests).select(F.col("keep_id").alias(key))
     return docs.join(kept, docs["doc_id"] == kept[key], "left_semi")
 
 
