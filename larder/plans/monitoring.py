@@ -113,22 +113,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     The ten columns are unpivoted into ``(column_name, text, number)`` and
     counted per value first, so the shuffle carries one row per distinct value
-    and map task, then per column.
+    and map task, then per column.  Texts, some of them very long, are told
+    apart by their SHA-256, so only digests are shuffled.
     """
+    no_text, no_flag, no_number = (F.lit(None).cast(t) for t in ("binary", "boolean", "double"))
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"),
-                 (F.col(c) if c in TEXT_FIELDS else F.lit(None).cast("string")).alias("t"),
-                 (F.col(c) if c not in TEXT_FIELDS else F.lit(None).cast("double")).alias("d"))
+                 (F.unhex(F.sha2(c, 256)) if c in TEXT_FIELDS else no_text).alias("t"),
+                 (F.trim(c) == "" if c in TEXT_FIELDS else no_flag).alias("blank"),
+                 (F.col(c) if c not in TEXT_FIELDS else no_number).alias("d"))
         for c in PRODUCT_FIELDS
     ])
-    per_value = (raw.select(F.inline(cells)).groupBy("column_name", "t", "d")
+    per_value = (raw.select(F.inline(cells)).groupBy("column_name", "t", "blank", "d")
                  .agg(F.count(F.lit(1)).alias("n")))
     is_null = F.col("t").isNull() & F.col("d").isNull()
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("total"),
         F.coalesce(F.sum(F.when(is_null, F.col("n"))), F.lit(0)).alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("t").isNotNull() & (F.trim("t") == ""), F.col("n"))),
-                   F.lit(0)).alias("blanks"),
+        F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0)).alias("blanks"),
         F.count_if(~is_null).alias("distinct_values"))
 
 
