@@ -45,6 +45,28 @@ def test_flatten(spark):
     assert (rows[3].product_name, rows[3].energy_100g) == (" Tab\tname ", "1")
 
 
+def test_numbers_keep_their_text(spark):
+    # An invented body: numbers as they are written, and digits inside strings and arrays.
+    body = ('{"page": 1, "products": [{"id": 12345678901234567890123, "code": 1.10, "product_name": "a: 5, \\": 7",'
+            ' "brands": "' + "\\u00e9 x: 1 " * 20_000 + '", "countries": [1.50, 2], "nutriments":'
+            ' {"energy_100g": 12.50, "sugars_100g" : -1E2}}]}')
+    row = pages.flatten_products(spark.createDataFrame([(1, body)], "page long, body string"), ["page"]).first()
+    assert (row.id, row.code, row.product_name) == ("12345678901234567890123", "1.10", 'a: 5, ": 7')
+    assert (row.energy_100g, row.sugars_100g) == ("12.50", "-1E2")
+    assert row.brands == "\u00e9 x: 1 " * 20_000
+
+
+def test_text_around_the_object_is_refused(spark):
+    # Invented bodies: one good object, then the same with something after or before it.
+    good = '{"products": [{"id": "1"}]}'
+    bodies = [good, f" \n{good}\n ", f"{good} <html>", good + good, f"{good}, {good}", f"{good}]", f"{good}] x",
+              f"{good}}}", f'{good}, "a": 1', f'{good}, "a": 1}}', f"{good}, 1]", f"x {good}", "", "{"]
+    df = spark.createDataFrame(list(enumerate(bodies)), "page long, body string")
+    got = {r.page: r.outcome for r in pages.classify_bodies(df, ["page"]).collect()}
+    assert [got[i] for i in range(len(bodies))] == ["ok"] * 2 + ["invalid_json"] * (len(bodies) - 2)
+    assert {r.page for r in pages.flatten_products(df, ["page"]).collect()} == {0, 1}
+
+
 def test_key_paths(spark):
     got = dict(pages.key_paths(frame(spark)).collect())
     assert got == {"lang": 1, "salt_100g": 1, "nutriments.fat": 1}
