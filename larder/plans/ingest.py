@@ -1,8 +1,8 @@
 """Ingestion jobs: crawl pages into landing files, and load landing files into the raw table.
 
-Both jobs are restartable.  The crawl lands data before it records pages in
-the manifest, and on start it first records any landed page the manifest
-lacks, so a stop between the two writes neither loses nor repeats a page.
+Both jobs are restartable.  The crawl lands the products of a run before it
+commits the run's pages, and on start it first commits any run that landed
+whole, so a stop between the two writes neither loses nor repeats a page.
 The load first records which files a batch holds, then appends the batch to
 its own partition of the raw table, and logs its files last.  A batch that has
 a file list but no log rows was stopped on the way; the next load writes it
@@ -27,11 +27,9 @@ from larder.schemas import MANIFEST, PRODUCT_FIELDS, TEXT_FIELDS
 from larder.session import materialize, new_work_dir
 from larder.sources import landing
 from larder.sources.fetch import recorded_fetch
-from larder.sources.pages import flatten_products, is_json_object
+from larder.sources.pages import flatten_products, is_json_object, products_array
 
 PAGE = ["crawl_id", "page"]
-PAGE_PARTITIONS = T.StructType([T.StructField("crawl_id", T.StringType()),
-                                T.StructField("page", T.LongType())])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -43,53 +41,57 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 # Crawl: pages -> landing files -> manifest.
 
+PART = "product_part_no"
+PAGES_SCHEMA = T.StructType([T.StructField("crawl_id", T.StringType()), T.StructField("page", T.LongType()),
+                             T.StructField("products", T.IntegerType()), T.StructField("run_id", T.StringType())])
+RUNS_SCHEMA = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("committed_at", T.TimestampType())])
+
+
 @dataclass
 class CrawlState:
-    """Where one crawl keeps its landing runs and its page manifest."""
-    root: str
+    """Where one crawl keeps its landing runs and the pages it committed.
 
-    @property
-    def landing(self) -> str:
-        return f"{self.root.rstrip('/')}/landing"
+    ``landing`` may lie in a landing area that other files arrive in as well.
+    """
+    root: str
+    landing: str = ""
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root.rstrip('/')}/manifest"
+    def __post_init__(self) -> None:
+        self.root = self.root.rstrip("/")
+        self.landing = self.landing.rstrip("/") or f"{self.root}/landing"
 
     def run_dir(self, run_id: str) -> str:
         return f"{self.landing}/run={run_id}"
 
 
-def landed_pages(spark: SparkSession, state: CrawlState) -> DataFrame:
-    """Pages present in committed landing data, from file paths only (contents unread)."""
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "*.csv").load(state.landing))
-    except AnalysisException:
-        return spark.createDataFrame([], "crawl_id string, page long")
-    part = r"crawl_id=([^/]*)/page=([0-9]+)/"
-    return (files.select(landing.decoded(F.regexp_extract("path", part, 1)).alias("crawl_id"),
-                         F.regexp_extract("path", part, 2).cast("long").alias("page"))
-            .where(F.col("crawl_id") != "").distinct())
+def committed_runs(spark: SparkSession, state: CrawlState) -> DataFrame:
+    return _read_or_empty(spark, f"{state.root}/runs", RUNS_SCHEMA)
 
 
 def manifest(spark: SparkSession, state: CrawlState, seed: DataFrame | None = None) -> DataFrame:
-    """The committed pages: the seed manifest plus pages this state appended."""
-    own = _read_or_empty(spark, state.manifest_path, MANIFEST)
+    """The committed pages: the seed manifest plus the pages of this state's committed runs."""
+    own = (_read_or_empty(spark, f"{state.root}/pages", PAGES_SCHEMA)
+           .join(committed_runs(spark, state), "run_id").select(*MANIFEST.fieldNames()))
     return own if seed is None else seed.select(*MANIFEST.fieldNames()).unionByName(own)
 
 
-def commit_pages(pages: DataFrame, state: CrawlState, committed_at: datetime) -> None:
-    pages.select(*PAGE, F.lit(committed_at).cast("timestamp").alias("committed_at")) \
-        .write.mode("append").parquet(state.manifest_path)
+def commit_run(spark: SparkSession, state: CrawlState, run_id: str, committed_at: datetime) -> None:
+    """Commit all pages of a run at once: one row in one file."""
+    (spark.createDataFrame([(run_id, committed_at)], RUNS_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{state.root}/runs"))
 
 
-def recover_commits(spark: SparkSession, state: CrawlState, seed: DataFrame | None,
-                    committed_at: datetime) -> None:
-    """Record landed pages that a stopped run did not get to commit."""
-    missing = landed_pages(spark, state).join(manifest(spark, state, seed).select(*PAGE), PAGE, "left_anti")
-    if missing.take(1):
-        commit_pages(missing, state, committed_at)
+def recover_commits(spark: SparkSession, state: CrawlState, committed_at: datetime) -> None:
+    """Commit the runs that landed all their products but stopped before their commit.
+
+    A run that stopped earlier is never committed: its pages stay pending and its files are not loaded.
+    """
+    open_runs = (_read_or_empty(spark, f"{state.root}/pages", PAGES_SCHEMA)
+                 .join(committed_runs(spark, state), "run_id", "left_anti")
+                 .groupBy("run_id").agg(F.sum("products").alias("products")).collect())
+    for run in open_runs:
+        if _landed_records(spark, state.run_dir(run["run_id"])).count() == run["products"]:
+            commit_run(spark, state, run["run_id"], committed_at)
 
 
 def run_crawl(spark: SparkSession, requested: DataFrame, fetch: Callable[[DataFrame], DataFrame],
@@ -100,40 +102,48 @@ def run_crawl(spark: SparkSession, requested: DataFrame, fetch: Callable[[DataFr
 
     Pending pages are the requested ones without a manifest row.  A page
     whose fetch failed (no body, or not a JSON object) is neither landed nor
-    committed.  A page without products is committed with no rows.  Each
-    page lands in its own directory (``crawl_id=/page=``), as one file in
-    array order.  Returns the rows read back from this run's files with
-    ``crawl_id, page, position`` and the ten fields as text.
+    committed.  A page without products is committed with no rows.  Files are
+    filled across pages, in the order of crawl, page and position, and their
+    paths sort in that order.  Returns the rows read back from this run's
+    files with ``crawl_id, page, position`` and the ten fields as text.
     """
     run_id = run_id or uuid.uuid4().hex
     committed_at = committed_at or datetime.now(timezone.utc)
-    recover_commits(spark, state, seed_manifest, committed_at)
+    recover_commits(spark, state, committed_at)
     done = manifest(spark, state, seed_manifest).select(*PAGE)
     pending = requested.select(*PAGE).distinct().join(done, PAGE, "left_anti")
 
     # Fetch once: the responses are written before anything reads them.
-    run_dir = state.run_dir(run_id)
-    fetch(pending).select(*PAGE, "body").write.mode("errorifexists").parquet(f"{run_dir}/_fetched")
-    fetched = spark.read.parquet(f"{run_dir}/_fetched")
+    fetched = materialize(fetch(pending).select(*PAGE, "body"), "fetched-pages")
     ok = fetched.where(F.col("body").isNotNull() & is_json_object(F.col("body")))
-
-    rows = flatten_products(ok, PAGE)
-    landing.write_landing(rows.repartition(*PAGE).sortWithinPartitions(*PAGE, "position"),
-                          f"{run_dir}/data", max_records, partition_by=PAGE)
-    commit_pages(ok.select(*PAGE), state, committed_at)
-    return read_crawl_run(spark, f"{run_dir}/data")
-
-
-def read_crawl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of one crawl run's landing files, with their page and array position."""
+    products = F.greatest(F.coalesce(F.size(products_array(F.col("body"))), F.lit(0)), F.lit(0))
+    ok.select(*PAGE, products.alias("products")).write.parquet(f"{state.root}/pages/run_id={run_id}")
+
+    # A row's id holds its place: the part in the upper bits, the record within the part in the lower 33.
+    order = [*PAGE, "position"]
+    place = F.monotonically_increasing_id()
+    placed = materialize(flatten_products(ok, PAGE).repartitionByRange(*order).sortWithinPartitions(*order)
+                         .select("*", place.alias("place")), "placed-products")
+    placed = placed.withColumn(PART, F.lpad(F.shiftright("place", 33).cast("string"), 8, "0"))
+    landing.write_landing(placed.repartition(PART).sortWithinPartitions(PART, "place"), state.run_dir(run_id),
+                          max_records, partition_by=[PART])
+    commit_run(spark, state, run_id, committed_at)
+
+    # within a part, files are numbered in writing order; longer names have the higher numbers
+    w = Window.partitionBy(PART).orderBy(F.length("file_path"), "file_path", "scan_pos")
+    landed = _landed_records(spark, state.run_dir(run_id)).withColumn("record", F.row_number().over(w) - 1)
+    places = placed.select(*order, PART, F.col("place").bitwiseAND(F.lit((1 << 33) - 1)).alias("record"))
+    return landed.join(places, [PART, "record"]).select(*order, *PRODUCT_FIELDS)
+
+
+def _landed_records(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The records in a run's landing files; none if it has no files."""
+    part = T.StructType([T.StructField(PART, T.StringType())])
     try:
-        df = landing.read_landing(spark, data_dir, PAGE_PARTITIONS)
+        return landing.read_landing(spark, run_dir, part)
     except AnalysisException:
-        empty = "crawl_id string, page long, position int, " + ", ".join(f"{c} string" for c in PRODUCT_FIELDS)
-        return spark.createDataFrame([], empty)
-    # a page's files are numbered in writing order, so positions run on from one to the next
-    w = Window.partitionBy(*PAGE).orderBy("file_path", "scan_pos")
-    return df.select(*PAGE, (F.row_number().over(w) - 1).cast("int").alias("position"), *PRODUCT_FIELDS)
+        columns = [PART, *PRODUCT_FIELDS, "file_path"]
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in columns) + ", scan_pos long")
 
 
 def land_rows(spark: SparkSession, rows: DataFrame, out_dir: str,

@@ -123,17 +123,36 @@ def test_crawl_skips_committed_and_survives_a_stop(spark, work_dir):
                             run_id="r2").count() == 0
 
 
-def test_crawl_recovers_landed_pages(spark, work_dir):
+@pytest.mark.parametrize("landed", [True, False])
+def test_stopped_crawl_neither_loses_nor_repeats(spark, work_dir, monkeypatch, landed):
+    """A run that stops before its commit is committed if it landed whole, and repeated if not."""
     body = '{"products": [{"id": "x"}]}'
-    pages = spark.createDataFrame([("c", 7, T, 200, 1, body)], PAGE)
+    pages = spark.createDataFrame([("c:1 %/", 7, T, 200, 1, body)], PAGE)
     state = ingest.CrawlState(work_dir)
-    # A run that landed page 7 but stopped before committing it.
-    from larder.sources.pages import flatten_products
-    landing.write_landing(flatten_products(pages, ["crawl_id", "page"]),
-                          f"{state.run_dir('stopped')}/data", partition_by=["crawl_id", "page"])
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(*((ingest, "commit_run") if landed else (landing, "write_landing")), stop)
+        ingest.run_crawl(spark, pages, recorded_fetch(pages), state, run_id="stopped")
     rows = ingest.run_crawl(spark, pages, recorded_fetch(pages), state, run_id="again")
-    assert rows.count() == 0
-    assert {r.page for r in ingest.manifest(spark, state).collect()} == {7}
+    assert rows.count() == (0 if landed else 1)
+    assert [(r.crawl_id, r.page) for r in ingest.manifest(spark, state).collect()] == [("c:1 %/", 7)]
+    assert len(landing.list_files(spark, state.landing).collect()) == 1
+
+
+def test_crawl_fills_files_across_pages(spark, work_dir):
+    # Invented pages of 0 to 6 products, landed in files of four records.
+    fetches = [("c", p, T, 200, 1, '{"products": [' + ", ".join(f'{{"id": "{p}-{i}"}}' for i in range(p)) + "]}")
+               for p in range(7)]
+    pages = spark.createDataFrame(fetches, PAGE)
+    state = ingest.CrawlState(work_dir)
+    rows = ingest.run_crawl(spark, pages, recorded_fetch(pages), state, max_records=4).collect()
+    assert sorted((r.page, r.position, r.id) for r in rows) == [
+        (p, i, f"{p}-{i}") for p in range(7) for i in range(p)]
+    files = landing.staged_files(landing.list_files(spark, state.landing)).count()
+    assert files == 6  # 21 products
 
 
 @pytest.mark.parametrize("stop", ["plan", "raw", "quarantine"])
