@@ -3,6 +3,7 @@
     python -m larder refresh --catalog DIR --store DIR [--run-ts 2025-07-21T00:00:00+00:00]
     python -m larder load --landing DIR --state DIR --batch 18
     python -m larder crawl --api-url 'https://host/api?page={page}' --crawl-id ID --first 1 --last 1000 --state DIR
+    python -m larder daily --api-url 'https://host/api?page={page}' --crawl-id ID --last 1000 --landing DIR --state DIR
     python -m larder run plans.reports.nutrition_by_brand --catalog DIR [--out DIR]
 
 ``run`` takes any ``larder.<module>.<function>`` of the form ``f(spark, folder)``
@@ -38,12 +39,16 @@ def main(argv: list[str] | None = None) -> None:
     load.add_argument("--batch", type=int, required=True)
 
     crawl = sub.add_parser("crawl", help="fetch pending pages of the product API into landing files")
-    crawl.add_argument("--api-url", required=True, help="URL template with {page}")
-    crawl.add_argument("--crawl-id", required=True)
-    crawl.add_argument("--first", type=int, default=1)
-    crawl.add_argument("--last", type=int, required=True)
-    crawl.add_argument("--state", required=True)
-    crawl.add_argument("--concurrency", type=int, default=10)
+    daily = sub.add_parser("daily", help="crawl, load every new landing file, then refresh all tables")
+    daily.add_argument("--landing", required=True)
+    daily.add_argument("--run-ts", type=_ts, default=None, help="the current time when omitted")
+    for job in (crawl, daily):
+        job.add_argument("--api-url", required=True, help="URL template with {page}")
+        job.add_argument("--crawl-id", required=True)
+        job.add_argument("--first", type=int, default=1)
+        job.add_argument("--last", type=int, required=True)
+        job.add_argument("--state", required=True)
+        job.add_argument("--concurrency", type=int, default=10)
 
     run = sub.add_parser("run", help="run an entry point f(spark, folder) by module path")
     run.add_argument("function", help="for example plans.reports.nutrition_by_brand")
@@ -60,17 +65,24 @@ def main(argv: list[str] | None = None) -> None:
         from larder.plans.ingest import LoadState, run_load
         rows = run_load(spark, args.landing, LoadState(args.state), args.batch)
         print(f"appended {rows.count()} rows as batch {args.batch}")
-    elif args.command == "crawl":
+    elif args.command in ("crawl", "daily"):
         from pyspark.sql import functions as F
 
+        from larder.plans.daily import daily_run
         from larder.plans.ingest import CrawlState, run_crawl
         from larder.sources.fetch import fetch_pages, http_transport
         pages = spark.range(args.first, args.last + 1).select(
             F.lit(args.crawl_id).alias("crawl_id"), F.col("id").alias("page"))
         transport = http_transport(args.api_url)
-        rows = run_crawl(spark, pages, lambda p: fetch_pages(p, transport, args.concurrency),
-                         CrawlState(args.state))
-        print(f"landed {rows.count()} product rows")
+
+        def fetch(pending):
+            return fetch_pages(pending, transport, args.concurrency)
+
+        if args.command == "crawl":
+            print(f"landed {run_crawl(spark, pages, fetch, CrawlState(args.state)).count()} product rows")
+        else:
+            fact = daily_run(spark, args.landing, args.state, pages, fetch, args.run_ts)
+            print(f"the fact has {fact.count()} rows")
     else:
         module_path, _, name = args.function.rpartition(".")
         fn = getattr(importlib.import_module(f"larder.{module_path}"), name)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from larder import catalog
 from larder.config import MAX_RECORDS_PER_FILE, STAGED_FILE_PATTERN
-from larder.schemas import MANIFEST, PRODUCT_FIELDS, TEXT_FIELDS
+from larder.schemas import MANIFEST, PRODUCT_FIELDS, RAW_PRODUCTS, TEXT_FIELDS
 from larder.session import materialize, new_work_dir
 from larder.sources import landing
 from larder.sources.fetch import recorded_fetch
@@ -295,6 +295,11 @@ def appended_rows(spark: SparkSession, state: LoadState, batch_id: int, empty: b
     ).select(*cols)
 
 
+def loaded_rows(spark: SparkSession, state: LoadState) -> DataFrame:
+    """All rows this loader appended to the raw table so far."""
+    return _read_or_empty(spark, state.raw_path, RAW_PRODUCTS)
+
+
 def reconcile(log: DataFrame, raw: DataFrame) -> DataFrame:
     """Per (file, batch) in the log or the raw table: logged versus present rows.
 
