@@ -29,6 +29,7 @@ from larder.functions import text
 from larder.plans.silver import silver_candidates
 from larder.plans.warehouse import from_folder
 from larder.schemas import LINEAGE_FIELDS
+from larder.session import materialize
 
 HASH_FEATURES = 1 << 12
 
@@ -101,7 +102,8 @@ def predict(model: GradeModel, rows: DataFrame) -> DataFrame:
 
 
 def impute_grades(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    rows = with_earlier_grade(silver, raw)
+    # every fitted stage and the scoring read these rows again
+    rows = materialize(with_earlier_grade(silver, raw), "grade-features")
     model = train(rows)
     return predict(model, rows.where(F.col("nutriscore_grade").isNull()))
 
