@@ -78,6 +78,21 @@ def test_near_groups(spark):
     assert kept.count() == len(set(found.values())) and len(kept.columns) == 5
 
 
+def test_copies_among_pages_of_one_template(spark):
+    """Made-up pages of 0.75 similarity, each with a copy of 0.85 similarity."""
+    draw = random.Random(3)
+
+    def words(count):
+        return [str(draw.random()) for _ in range(count)]
+
+    template, texts = words(344), []
+    for _ in range(600):
+        own = words(56)
+        texts += [" ".join(template + own), " ".join(template + own[:25] + words(31))]
+    found = {r.doc_id: r.group_id for r in near_dup.near_groups(docs(spark, texts)).collect()}
+    assert sum(found[i] != i - i % 2 for i in range(len(texts))) <= 0.01 * len(texts)
+
+
 def test_alignment_equals_dynamic_programming():
     draw = np.random.default_rng(1)
     for _ in range(200):
