@@ -102,3 +102,13 @@ def test_alignment_equals_dynamic_programming():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert near_dup.aligned(a, b, 60) == table[-1, -1]
+
+
+def test_similarity_at_the_threshold():
+    """Every pair of exactly 0.8 counts, and one shingle less doesn't."""
+    for shared in range(4, 2000, 4):
+        own = shared // 4
+        a = np.arange(shared + own // 2)
+        b = np.concatenate([np.arange(shared), 10_000 + np.arange(own - own // 2)])
+        assert near_dup.similarity(a, b) == 0.8
+        assert near_dup.similarity(a, np.append(b, 20_000)) < 0.8
