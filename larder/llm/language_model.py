@@ -211,7 +211,7 @@ def train_model(blocks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS,
     tasks = -(-blocks.count() // 8)
     if not tasks:
         return weights
-    samples = materialize(blocks.select("sample").repartition(tasks), "training-samples")
+    samples = materialize(blocks.select("sample"), "training-samples")
     groups = max(1, int(tasks ** 0.5))
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +226,7 @@ def train_model(blocks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS,
         return pd.DataFrame({"members": [len(rows)], "weights": [mean.astype(np.float32).tobytes()]})
 
     for _ in range(rounds):
-        means = (samples.mapInArrow(improve, "team long, weights binary")
+        means = (samples.repartition(tasks).mapInArrow(improve, "team long, weights binary")
                  .groupBy("team").applyInPandas(average, "members long, weights binary").collect())
         if means:
             mean = np.average([np.frombuffer(r["weights"], np.float32) for r in means], axis=0,

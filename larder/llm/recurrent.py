@@ -14,6 +14,8 @@ import numpy as np
 HIDDEN, EMBEDDED = 24, 16
 CLASS_WORDS = 32
 WINDOW, STREAMS = 32, 64
+# Longer training texts run in more streams side by side.
+MOST_STREAMS = 256
 
 Weights = dict[str, np.ndarray]
 
@@ -151,19 +153,24 @@ def _gradients(inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, end:
 
 
 def train(tokens: np.ndarray, end: int, weights: Weights, updates: int, rate: float = 0.01) -> Weights:
-    """Truncated backpropagation through time over texts that each close with ``end``; returns new weights."""
+    """Truncated backpropagation through time over texts that each close with ``end``; returns new weights.
+
+    All tokens are read at least once; few tokens are read again until ``updates`` are made.
+    """
     weights = {name: value.copy() for name, value in weights.items()}
     streams = int(min(STREAMS, max(1, len(tokens) // (4 * WINDOW))))
-    wide = len(tokens) // streams
+    streams = max(streams, min(MOST_STREAMS, len(tokens) // (updates * WINDOW)))
+    wide = -(-len(tokens) // streams)
     if wide < 2:
         return weights
-    goal = tokens[:wide * streams].reshape(streams, wide).T
-    given = np.concatenate([np.full((1, streams), end), goal[:-1]])
+    goal = np.resize(tokens, wide * streams).reshape(streams, wide).T  # the last stream is filled from the start
+    given = np.concatenate([np.full((1, streams), end, goal.dtype), goal[:-1]])
     first = {name: np.zeros_like(value) for name, value in weights.items()}
     second = {name: np.zeros_like(value) for name, value in weights.items()}
     state, at = np.zeros((streams, HIDDEN), np.float32), 0
-    for update in range(1, updates + 1):
-        grads, state = _gradients(given[at:at + WINDOW], goal[at:at + WINDOW], state, end, weights)
+    for update in range(1, max(updates, -(-wide // WINDOW)) + 1):
+        grads, state = _gradients(given[at:at + WINDOW].astype(np.int64), goal[at:at + WINDOW].astype(np.int64), state,
+                                  end, weights)
         for name, grad in grads.items():
             first[name] = 0.9 * first[name] + 0.1 * grad
             second[name] = 0.99 * second[name] + 0.01 * grad ** 2

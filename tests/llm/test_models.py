@@ -6,10 +6,11 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from larder.catalog import read_table
-from larder.llm import language, language_model, quality
+from larder.llm import language, language_model, quality, recurrent
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +69,10 @@ def test_word_frequencies_and_likelihood(spark):
     held = [r for r in rows.values() if r.held_out and r.doc_id < 600]
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
     assert language_model.score_documents(docs.where("false")).count() == 0
+
+
+def test_training_reads_every_token():
+    """Each of the 32 word classes is learned, though most come late in their stream."""
+    before = recurrent.new_weights(np.ones(1024), np.ones(32))
+    after = recurrent.train(np.tile(np.repeat(np.arange(0, 1024, 32), 10), 64), 0, before, updates=1)
+    assert (after["word_bias"] != before["word_bias"]).any(axis=1).all()
