@@ -9,9 +9,9 @@ task needs the whole vocabulary.
 
 The recurrent model reads the most frequent words as themselves and the rest
 by shape (the last letters), and spreads a shape's probability over its words
-by their corpus counts.  It is trained in parallel: each task improves the
-current weights on its share of every block's sample, a fixed fraction of the
-training text, and the results are averaged.
+by their corpus counts.  It is trained in parallel on all training documents:
+each round takes a part of every block's, each task improves the current
+weights on some blocks, and the results are averaged.
 
 A null or empty text is just the end token.
 """
@@ -42,12 +42,10 @@ FREQUENT_WORDS = 1024
 BLOCK_BYTES = 4 << 20
 SMOOTHING = 0.1
 END = np.uint64(SHAPES)  # the key of the end token; word keys are spread over 64 bits
-# Training reads this share of each block's training tokens, or all of a block up to the minimum.
-SAMPLE_SHARE, SAMPLE_LEAST = 1 / 32, 30_000
 ROUNDS, UPDATES = 3, 80
 
 BLOCKS = ("block long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, tokens binary, "
-          "words binary, counts binary, sample binary")
+          "words binary, counts binary")
 TOTALS = ("part long, block long, totals binary, tokens long, types long, top_words array<long>, "
           "top_counts array<long>, shape_counts array<long>, shape_types array<long>")
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
@@ -95,18 +93,13 @@ def tokenized_blocks(docs: DataFrame) -> DataFrame:
             training = ~np.repeat(held, lengths)
             words, tokens = np.unique(keys, return_inverse=True)
             counts = np.bincount(tokens[training], minlength=len(words)).astype(np.int32)
-            learned = keys[training]
-            size = max(SAMPLE_LEAST, int(len(learned) * SAMPLE_SHARE))
-            # whole documents, up to the one that completes the sample
-            size = int(np.searchsorted(np.cumsum(lengths[~held]), size))
-            sample = learned[:int(lengths[~held][:size + 1].sum())]
             yield pa.RecordBatch.from_pylist([{
                 "block": TaskContext.get().partitionId() << 32 | number, "doc_ids": ids, "held_out": held.tolist(),
                 "lengths": lengths.tolist(), "tokens": zstandard.compress(tokens.astype(np.int32).tobytes(), 1),
-                "words": words.tobytes(), "counts": counts.tobytes(), "sample": sample.tobytes(),
+                "words": words.tobytes(), "counts": counts.tobytes(),
             }], pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                            ("held_out", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int64())),
-                           *((n, pa.binary()) for n in ("tokens", "words", "counts", "sample"))]))
+                           *((n, pa.binary()) for n in ("tokens", "words", "counts"))]))
 
     return identified(docs).select("doc_id", "text").mapInArrow(tokenize, BLOCKS)
 
@@ -205,32 +198,54 @@ def _unpack(data: np.ndarray, like: recurrent.Weights) -> recurrent.Weights:
             for (name, w), end in zip(like.items(), ends, strict=True)}
 
 
+def training_tokens(blocks: DataFrame, vocabulary: Vocabulary, rounds: int) -> DataFrame:
+    """``round, tokens``: each block's training documents as the model's numbers, dealt out to the rounds in turn."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(batch.num_rows):
+                held, lengths, tokens, words = (batch.column(name)[at] for name in ("held_out", "lengths", "tokens", "words"))
+                number = vocabulary.number(np.frombuffer(words.as_py(), np.uint64)).astype(np.uint16)
+                learned = ~held.values.to_numpy(zero_copy_only=False)
+                turn = np.repeat(np.where(learned, np.cumsum(learned) % rounds, -1), lengths.values.to_numpy())
+                number = number[np.frombuffer(zstandard.decompress(tokens.as_py()), np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(rounds), pa.int64()), pa.array([number[turn == i].tobytes() for i in range(rounds)])],
+                    ["round", "tokens"])
+
+    return (blocks.select("held_out", "lengths", "tokens", "words").mapInArrow(deal, "round long, tokens binary")
+            .where("length(tokens) > 0"))
+
+
 def train_model(blocks: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS, updates: int = UPDATES) -> recurrent.Weights:
-    """Train on all blocks' samples in parallel and average the weights after each round."""
+    """Train on all blocks in parallel and average the weights, by tokens read, after each round."""
     weights = recurrent.new_weights(vocabulary.counts, np.maximum(vocabulary.shape_counts, 0))
     tasks = -(-blocks.count() // 8)
     if not tasks:
         return weights
-    samples = materialize(blocks.select("sample"), "training-samples")
+    texts = materialize(training_tokens(blocks, vocabulary, rounds), "training-tokens")
     groups = max(1, int(tasks ** 0.5))
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = [np.frombuffer(x, np.uint64) for b in batches for x in b.column("sample").to_pylist()]
-        if sum(map(len, keys)):
-            better = recurrent.train(vocabulary.number(np.concatenate(keys)), 0, weights, updates)
+        tokens = [np.frombuffer(x, np.uint16) for b in batches for x in b.column("tokens").to_pylist()]
+        if tokens:
+            tokens = np.concatenate(tokens)
+            better = recurrent.train(tokens, 0, weights, updates)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId() % groups]), pa.array([_pack(better)])], ["team", "weights"])
+                [pa.array([TaskContext.get().partitionId() % groups]), pa.array([len(tokens)]), pa.array([_pack(better)])],
+                ["team", "read", "weights"])
 
     def average(rows: pd.DataFrame) -> pd.DataFrame:
-        mean = np.mean([np.frombuffer(w, np.float32) for w in rows.weights], axis=0, dtype=np.float64)
-        return pd.DataFrame({"members": [len(rows)], "weights": [mean.astype(np.float32).tobytes()]})
+        mean = np.average([np.frombuffer(w, np.float32) for w in rows.weights], axis=0, weights=rows["read"])
+        return pd.DataFrame({"read": [rows["read"].sum()], "weights": [mean.astype(np.float32).tobytes()]})
 
-    for _ in range(rounds):
-        means = (samples.repartition(tasks).mapInArrow(improve, "team long, weights binary")
-                 .groupBy("team").applyInPandas(average, "members long, weights binary").collect())
+    for number in range(rounds):
+        means = (texts.where(F.col("round") == number).select("tokens").repartition(tasks)
+                 .mapInArrow(improve, "team long, read long, weights binary")
+                 .groupBy("team").applyInPandas(average, "read long, weights binary").collect())
         if means:
             mean = np.average([np.frombuffer(r["weights"], np.float32) for r in means], axis=0,
-                              weights=[r["members"] for r in means])
+                              weights=[r["read"] for r in means])
             weights = _unpack(mean.astype(np.float32), weights)
     return weights
 
@@ -270,7 +285,7 @@ def score_blocks(blocks: DataFrame, counted: DataFrame, vocabulary: Vocabulary,
 
     parts = (counted.where("block is not null").groupBy("block")
              .agg(F.collect_list(F.struct("part", "totals")).alias("parts")))
-    return blocks.drop("counts", "sample").join(parts, "block").mapInArrow(score, SCORES)
+    return blocks.drop("counts").join(parts, "block").mapInArrow(score, SCORES)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:

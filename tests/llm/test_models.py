@@ -76,3 +76,13 @@ def test_training_reads_every_token():
     before = recurrent.new_weights(np.ones(1024), np.ones(32))
     after = recurrent.train(np.tile(np.repeat(np.arange(0, 1024, 32), 10), 64), 0, before, updates=1)
     assert (after["word_bias"] != before["word_bias"]).any(axis=1).all()
+
+
+def test_model_learns_from_late_documents(spark):
+    """Made-up texts: the orderly ones follow 60,000 tokens of random words."""
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["ka", "ri", "to", "mu"], k=59)) for _ in range(1000)]
+    texts += [" ".join(["one", "two", "three", "four", "five", "six"] * 10) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    late = [r for r in language_model.score_documents(docs).collect() if r.held_out and r.doc_id >= 1000]
+    assert sum(r.score for r in late) > 0.3 * sum(r.base_score for r in late)
