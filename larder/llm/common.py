@@ -18,6 +18,9 @@ from larder.catalog import read_table
 # Texts are worked on in runs of about this many bytes, which bounds a task's memory.
 CHUNK_BYTES = 2 << 20
 
+# Byte values of white space: tab to carriage return, and the space.
+SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
@@ -72,6 +75,22 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
         [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def split_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+    """The words of texts laid end to end, and which text each belongs to.
+
+    A word is a run of bytes other than the six ASCII characters of white space; texts begin at
+    ``offsets``.
+    """
+    blank = np.concatenate([[True], SPACE[raw], [True]])
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[offsets] = True
+    begins = np.flatnonzero(~blank[1:-1] & (blank[:-2] | edge[:-1]))
+    ends = np.flatnonzero(~blank[1:-1] & (blank[2:] | edge[1:])) + 1
+    limits = np.stack([begins, ends], 1).ravel()
+    pieces = binary_array(raw, np.concatenate([limits, [len(raw)]]))
+    return pieces.take(pa.array(np.arange(0, len(limits), 2))), np.searchsorted(offsets, begins, side="right") - 1
+
+
 def annotate(docs: DataFrame, keep: list[str], name: str, fields: str,
              measure: Callable[[pa.Array], dict[str, object]]) -> DataFrame:
     """The ``keep`` columns and one struct ``name`` that ``measure`` computes from runs of whole texts.
@@ -108,9 +127,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of an odd number and of its inverse modulo 2**64."""
+    return _powers(1 << max(0, count - 1).bit_length())
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64."""
     ups, downs = np.full(size, ODD), np.full(size, np.uint64(pow(int(ODD), -1, 1 << 64)))
     ups[0] = downs[0] = 1
     return np.cumprod(ups, dtype=np.uint64), np.cumprod(downs, dtype=np.uint64)
@@ -129,6 +152,6 @@ def run_hashes(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     edge[offsets] = True
     begins = np.flatnonzero(inside & (np.concatenate([[True], ~inside[:-1]]) | edge[:-1]))
     ends = np.flatnonzero(inside & (np.concatenate([~inside[1:], [True]]) | edge[1:])) + 1
-    ups, downs = _powers(1 << (len(values) - 1).bit_length())
+    ups, downs = powers(len(values))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * ups[:len(values)], dtype=np.uint64)])
     return mix((total[ends] - total[begins]) * downs[begins]), begins, ends
