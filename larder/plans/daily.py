@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.dimensional import denormalize_fact
-from larder.plans.ingest import CrawlState, LoadState, committed_runs, loaded_rows, next_batch_id, run_crawl, run_load
+from larder.plans.ingest import (CrawlState, LoadState, committed_runs, loaded_rows, next_batch_id, run_crawl, run_load,
+                                 without_retracted)
 from larder.plans.refresh import refresh
 from larder.schemas import MEMBER_HISTORY, PRODUCT_HISTORY, RAW_PRODUCTS
 from larder.sources import landing
@@ -61,7 +62,7 @@ def daily_run(spark: SparkSession, landing_root: str, state_root: str, pages: Da
     load_new_files()
 
     store = TableStore(spark, f"{root}/warehouse")
-    refresh(spark, raw.unionByName(loaded_rows(spark, load)), store, run_ts,
+    refresh(spark, without_retracted(spark, load, raw).unionByName(loaded_rows(spark, load)), store, run_ts,
             spark.createDataFrame([], PRODUCT_HISTORY) if product_history is None else product_history,
             spark.createDataFrame([], MEMBER_HISTORY) if member_history is None else member_history)
     dims = {kind: store.read(f"dim_{kind}") for kind in ("brand", "category", "country")}

@@ -6,7 +6,9 @@ whole, so a stop between the two writes neither loses nor repeats a page.
 The load first records which files a batch holds, then appends the batch to
 its own partition of the raw table, and logs its files last.  A batch that has
 a file list but no log rows was stopped on the way; the next load writes it
-again as a whole.
+again as a whole.  A batch is taken back out by one row in the list of retracted
+batches: from then on its rows and log entries are passed over, and its files
+are new again.
 """
 
 from __future__ import annotations
@@ -176,18 +178,48 @@ class LoadState:
     def plan_path(self) -> str:
         return f"{self.root.rstrip('/')}/load_plan"
 
+    @property
+    def retracted_path(self) -> str:
+        return f"{self.root.rstrip('/')}/retracted"
+
 
 LOG_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("batch_id", T.LongType()),
                            T.StructField("loaded_at", T.TimestampType()),
                            T.StructField("rows_loaded", T.LongType())])
 
 
-def load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None = None) -> DataFrame:
-    """The files loaded so far: the seed log plus this loader's log (one folder per batch)."""
+RETRACTED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
+                                 T.StructField("retracted_at", T.TimestampType())])
+
+# Files read by one job: enough to keep a cluster busy, few enough for the driver to name them.
+FILES_PER_GROUP = 5000
+
+
+def retracted_batches(spark: SparkSession, state: LoadState) -> DataFrame:
+    return _read_or_empty(spark, state.retracted_path, RETRACTED_SCHEMA).select("batch_id").distinct()
+
+
+def retract_batch(spark: SparkSession, state: LoadState, batch_id: int, retracted_at: datetime | None = None) -> None:
+    """Take a loaded batch out of the raw table and the load log at once, by one row in one file.
+
+    The next load takes the batch's files again, under another id.
+    """
+    row = (batch_id, retracted_at or datetime.now(timezone.utc))
+    (spark.createDataFrame([row], RETRACTED_SCHEMA).coalesce(1).write.mode("append").parquet(state.retracted_path))
+
+
+def log_entries(spark: SparkSession, state: LoadState, seed: DataFrame | None = None) -> DataFrame:
+    """Every file that was ever loaded: the seed log plus this loader's log (one folder per batch)."""
     own = _read_or_empty(spark, state.log_path, LOG_SCHEMA)
     return own if seed is None else seed.select(*LOG_SCHEMA.fieldNames()).unionByName(own)
 
 
+def load_log(spark: SparkSession, state: LoadState, seed: DataFrame | None = None) -> DataFrame:
+    """The files whose rows are in the raw table: all that were loaded but for retracted batches."""
+    return log_entries(spark, state, seed).join(retracted_batches(spark, state), "batch_id", "left_anti").select(
+        *LOG_SCHEMA.fieldNames())
+
+
 PLAN_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("owner", T.StringType()),
                             T.StructField("batch_id", T.LongType())])
 
@@ -199,7 +231,7 @@ def load_plan(spark: SparkSession, state: LoadState) -> DataFrame:
 
 def next_batch_id(spark: SparkSession, state: LoadState, seed_log: DataFrame | None, least: int = 1) -> int:
     """An id above those of all batches started or logged so far."""
-    used = load_log(spark, state, seed_log).select("batch_id").unionByName(load_plan(spark, state).select("batch_id"))
+    used = log_entries(spark, state, seed_log).select("batch_id").unionByName(load_plan(spark, state).select("batch_id"))
     newest = used.agg(F.max("batch_id")).first()[0]
     return max(least, (newest or 0) + 1)
 
@@ -212,19 +244,30 @@ def plan_batch(files: DataFrame, state: LoadState, batch_id: int, owner: str = "
 
 def finish_batches(spark: SparkSession, landing_root: str, state: LoadState, loaded_at: datetime) -> set[int]:
     """Write the batches again that were started but not logged; returns their ids."""
-    logged = load_log(spark, state).select("batch_id").distinct()
-    rows = load_plan(spark, state).join(logged, "batch_id", "left_anti").select("batch_id", "path").collect()
-    for batch_id in sorted({r["batch_id"] for r in rows}):
-        _load_files(spark, landing_root, sorted(r["path"] for r in rows if r["batch_id"] == batch_id),
-                    state, batch_id, loaded_at)
-    return {r["batch_id"] for r in rows}
+    logged = log_entries(spark, state).select("batch_id").unionByName(retracted_batches(spark, state))
+    open_batches = load_plan(spark, state).select("batch_id").distinct().join(logged, "batch_id", "left_anti").collect()
+    for row in sorted(open_batches):
+        load_planned(spark, landing_root, state, row["batch_id"], loaded_at)
+    return {r["batch_id"] for r in open_batches}
 
 
-def _load_files(spark: SparkSession, landing_root: str, paths: list[str], state: LoadState, batch_id: int,
-                loaded_at: datetime) -> None:
-    records = landing.read_records(spark, landing_root, paths)
-    typed = landing.tolerant_types(landing.data_records(records))
-    write_batch(typed, state, batch_id, spark.createDataFrame([(p,) for p in paths], "path string"), loaded_at)
+def load_planned(spark: SparkSession, landing_root: str, state: LoadState, batch_id: int, loaded_at: datetime,
+                 files_per_group: int = FILES_PER_GROUP) -> None:
+    """Load the files of a planned batch.
+
+    A hash of the path deals the files to groups of about ``files_per_group``, which are parsed one
+    after the other, so the driver never holds more paths than those of one group.
+    """
+    files = load_plan(spark, state).where(F.col("batch_id") == batch_id).select("path")
+    groups = -(-files.count() // files_per_group)
+    group = F.pmod(F.xxhash64("path"), F.lit(groups))
+    parsed = new_work_dir(spark, "typed-records")
+    for number in range(groups):
+        paths = sorted(r["path"] for r in files.where(group == number).collect())
+        if paths:
+            records = landing.data_records(landing.read_records(spark, landing_root, paths))
+            landing.tolerant_types(records).write.mode("append").parquet(parsed)
+    write_batch(spark.read.parquet(parsed), state, batch_id, files, loaded_at)
 
 
 def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFrame,
@@ -232,9 +275,9 @@ def write_batch(typed: DataFrame, state: LoadState, batch_id: int, files: DataFr
     """Write one batch: accepted rows, quarantined rows, then the log of its files.
 
     Each goes to the batch's own partition folder, replaced as a whole, so
-    writing the same batch again gives the same tables.
+    writing the same batch again gives the same tables.  ``typed`` is read
+    several times and should come from files.
     """
-    typed = materialize(typed, "typed-records")  # accepted and rejected rows come from one parse
     raw_dir = f"{state.raw_path}/_batch_id={batch_id}"
     (typed.where("accepted")
      .select(*PRODUCT_FIELDS, F.col("path").alias("_source_file"),
@@ -271,14 +314,12 @@ def run_load(spark: SparkSession, landing_root: str, state: LoadState, batch_id:
     log = load_log(spark, state, seed_log)
     listing = listing if listing is not None else landing.list_files(spark, landing_root)
     new = landing.staged_files(listing, pattern).select("path").join(log.select("path"), "path", "left_anti")
-    # File names only: bounded by the files of one load, as Spark's own file listing is.
-    paths = sorted(r["path"] for r in new.collect())
-    if not paths:
+    if not new.limit(1).count():
         return appended_rows(spark, state, batch_id, empty=True)
-    if log.where(F.col("batch_id") == batch_id).limit(1).count():
+    if log_entries(spark, state, seed_log).where(F.col("batch_id") == batch_id).limit(1).count():
         raise ValueError(f"batch {batch_id} was already loaded; batch ids are never reused")
-    plan_batch(spark.createDataFrame([(p,) for p in paths], "path string"), state, batch_id)
-    _load_files(spark, landing_root, paths, state, batch_id, loaded_at)
+    plan_batch(new, state, batch_id)
+    load_planned(spark, landing_root, state, batch_id, loaded_at)
     return appended_rows(spark, state, batch_id)
 
 
@@ -295,9 +336,15 @@ def appended_rows(spark: SparkSession, state: LoadState, batch_id: int, empty: b
     ).select(*cols)
 
 
+def without_retracted(spark: SparkSession, state: LoadState, raw: DataFrame) -> DataFrame:
+    """The raw rows of all batches but the retracted ones."""
+    gone = retracted_batches(spark, state).withColumnRenamed("batch_id", "_batch_id")
+    return raw.join(gone, "_batch_id", "left_anti").select(*raw.columns)
+
+
 def loaded_rows(spark: SparkSession, state: LoadState) -> DataFrame:
-    """All rows this loader appended to the raw table so far."""
-    return _read_or_empty(spark, state.raw_path, RAW_PRODUCTS)
+    """All rows this loader appended to the raw table so far, without retracted batches."""
+    return without_retracted(spark, state, _read_or_empty(spark, state.raw_path, RAW_PRODUCTS))
 
 
 def reconcile(log: DataFrame, raw: DataFrame) -> DataFrame:

@@ -348,7 +348,123 @@ kinds AS (
   FROM pairs GROUP BY id)
 """
 
+# Current products.
+
+STALE_SILVER_PRODUCTS = f"""
+WITH c AS (SELECT * EXCLUDE (id), key_id AS id, nullif(regexp_extract(_source_file, '(^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 2), '') AS day FROM ({SILVER_CANDIDATES})),
+kept AS (SELECT id, day AS kept_day FROM c
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id DESC, _source_file DESC, _ingest_seq DESC) = 1)
+SELECT id, kept_day, max(day) AS newest_day, count(*) AS newer_rows
+FROM c JOIN kept USING (id) WHERE day > kept_day GROUP BY id, kept_day"""
+
+HEALTHIER_ALTERNATIVES = f"""
+WITH silver AS ({SILVER_PRODUCTS}),
+category AS (SELECT DISTINCT product_id, category_name AS name FROM ({STAGED['category']})),
+country AS (SELECT DISTINCT product_id, country_code AS name FROM ({STAGED['country']})),
+pairs AS (
+  SELECT DISTINCT a.id AS product_id, b.id AS alternative_id, b.nutriscore_grade AS alternative_grade,
+         b.sugars_100g, b.energy_100g
+  FROM silver a JOIN category ca ON ca.product_id = a.id JOIN category cb ON cb.name = ca.name
+  JOIN silver b ON b.id = cb.product_id AND b.nutriscore_grade < a.nutriscore_grade
+  WHERE a.nutriscore_grade >= 'C' AND EXISTS (
+    SELECT 1 FROM country ka JOIN country kb ON ka.name = kb.name WHERE ka.product_id = a.id AND kb.product_id = b.id))
+SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY alternative_grade, sugars_100g NULLS LAST,
+       energy_100g NULLS LAST, alternative_id))::INT AS rank, alternative_id, alternative_grade
+FROM pairs QUALIFY rank <= 3"""
+
+# Replays, retractions, facts of all loads and spelling variants.
+
+_SAME = " AND ".join(f"{{0}}.{c} IS NOT DISTINCT FROM {{1}}.{c}" for c in ("code", "product_name", "ingredients_text", "nutriscore_grade"))
+_ALL_SAME = _SAME + " AND " + " AND ".join(f"{{0}}.{c} IS NOT DISTINCT FROM {{1}}.{c}" for c in (
+    "brands", "countries", "categories", "energy_100g", "sugars_100g"))
+_CLEANED = f"SELECT * FROM ({CLEAN_RAW_PRODUCTS} WHERE trim(product_name, ' ') <> '') WHERE product_name <> ''"
+_NEWEST = "row_number() OVER (PARTITION BY {} ORDER BY _batch_id DESC, _source_file DESC, _ingest_seq DESC) = 1"
+
+REBUILD_PRODUCT_HISTORY = f"""
+WITH c AS ({_CLEANED}), b AS (SELECT DISTINCT _batch_id AS batch FROM products_raw),
+silver AS (SELECT * FROM b JOIN c ON c._batch_id <= b.batch QUALIFY {_NEWEST.format('batch, id')}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch) AS n FROM silver),
+opened AS (SELECT s.* FROM numbered s LEFT JOIN numbered p ON p.id = s.id AND p.n = s.n - 1
+           WHERE p.id IS NULL OR NOT ({_SAME.format('s', 'p')}))
+SELECT id, code, product_name, ingredients_text, nutriscore_grade, batch AS from_batch,
+       lead(batch) OVER (PARTITION BY id ORDER BY batch) AS to_batch FROM opened"""
+
+RETRACT_LOAD_BATCH = f"""
+WITH c AS ({_CLEANED}),
+was AS (SELECT * FROM c QUALIFY {_NEWEST.format('id')}),
+now AS (SELECT * FROM c WHERE _batch_id <> 16 QUALIFY {_NEWEST.format('id')})
+SELECT was.id, CASE WHEN now.id IS NULL THEN 'removed' WHEN {_ALL_SAME.format('was', 'now')} THEN 'unchanged'
+       ELSE 'reverted' END AS effect, now._batch_id AS fallback_batch
+FROM was LEFT JOIN now ON was.id = now.id WHERE was._batch_id = 16"""
+
+_ALL_LOADS = WAREHOUSE_CTES + f""", loads AS (
+  SELECT load_time, fact_id, product_sk, brand_sk, category_sk, country_sk, energy_100g, sugars_100g FROM fact
+  UNION ALL
+  SELECT load_time, fact_id, product_sk, brand_sk, category_sk, country_sk, energy_100g, sugars_100g
+  FROM fact_archive WHERE load_time <> {RUN_TS_SQL})"""
+
+FACT_BY_PRODUCT_VERSION = _ALL_LOADS + """
+SELECT f.load_time, f.fact_id, p.product_id, p.product_name, p.nutriscore_grade, p.valid_from AS version_from,
+       f.energy_100g, f.sugars_100g
+FROM loads f LEFT JOIN dim_product p ON p.product_sk = f.product_sk AND p.valid_from <= f.load_time
+     AND (p.valid_to IS NULL OR f.load_time < p.valid_to)
+QUALIFY row_number() OVER (PARTITION BY f.load_time, f.fact_id ORDER BY p.valid_from DESC NULLS LAST) = 1"""
+
+FACT_REFERENCE_CHECK = _ALL_LOADS + ", checked AS (" + " UNION ALL ".join(f"""
+SELECT load_time, '{kind}_sk' AS key_column, {kind}_sk AS key,
+       {kind}_sk IN (SELECT {kind}_sk FROM dim_{kind}) AS known,
+       EXISTS (SELECT 1 FROM dim_{kind} d WHERE d.{kind}_sk = f.{kind}_sk AND d.valid_from <= f.load_time
+               AND (d.valid_to IS NULL OR f.load_time < d.valid_to)) AS timely FROM loads f"""
+    for kind in ("product", "brand", "category", "country")) + """)
+SELECT load_time, key_column, count(*) AS fact_rows, count(*) FILTER (key IS NULL) AS null_keys,
+       count(*) FILTER (key IS NOT NULL AND NOT known) AS unknown_keys,
+       count(*) FILTER (key IS NOT NULL AND known AND NOT timely) AS untimely_keys,
+       count(*) FILTER (key IS NOT NULL AND NOT (known AND timely)) = 0 AS passed
+FROM checked GROUP BY ALL"""
+
+
+def _clean_member(x: str) -> str:
+    country = f"trim(regexp_replace(upper({x}), '[^A-Z0-9,{WS}\\-]', '', 'g'), ' ')"
+    label = f"trim(regexp_replace({fold(f'lower({x})')}, '[^a-z0-9,{WS}\\-]', '', 'g'), ' ')"
+    return f"CASE WHEN kind = 'country' THEN {country} ELSE {label} END"
+
+
+MEMBER_ALIAS_CANDIDATES = "WITH listed AS (" + " UNION ALL ".join(f"""
+SELECT trim(id, ' ') AS product, '{kind}' AS kind, _batch_id, _source_file, _ingest_seq, trim(e, ' ') AS spelling
+FROM products_raw, unnest(string_split({column}, ',')) AS t(e)"""
+    for kind, column in (("brand", "brands"), ("category", "categories"), ("country", "countries"))) + f"""),
+m AS (SELECT DISTINCT * EXCLUDE (spelling), {_clean_member('spelling')} AS member FROM listed WHERE product <> ''),
+named AS (SELECT DISTINCT product, kind, member FROM m WHERE member <> '')
+SELECT a.kind, a.member AS member_a, b.member AS member_b, count(*) AS products
+FROM named a JOIN named b ON a.product = b.product AND a.kind = b.kind AND a.member < b.member
+WHERE NOT EXISTS (SELECT 1 FROM m x JOIN m y USING (product, kind, _batch_id, _source_file, _ingest_seq)
+                  WHERE x.product = a.product AND x.kind = a.kind AND x.member = a.member AND y.member = b.member)
+GROUP BY ALL"""
+
+MEMBER_ALIASES = WAREHOUSE_CTES + f""", aliases AS (
+  SELECT * FROM (SELECT kind, {_clean_member("trim(spelling, ' ')")} AS spelling,
+                        {_clean_member("trim(member, ' ')")} AS member, decided_at FROM curated_aliases)
+  WHERE spelling <> '' AND member <> ''
+  QUALIFY row_number() OVER (PARTITION BY kind, spelling ORDER BY decided_at DESC, member) = 1),
+pairs AS (SELECT 'brand' AS kind, product_id, brand_name AS name FROM bridge_brand
+          UNION ALL SELECT 'category', product_id, category_name FROM bridge_category
+          UNION ALL SELECT 'country', product_id, country_code FROM bridge_country),
+merged AS (SELECT DISTINCT p.kind, product_id, coalesce(a.member, p.name) AS member
+           FROM pairs p LEFT JOIN aliases a ON a.kind = p.kind AND a.spelling = p.name),
+counted AS (SELECT kind, member, count(*) AS products FROM merged GROUP BY ALL)
+SELECT kind, member, coalesce(h.loaded_at, {RUN_TS_SQL}) AS loaded_at, coalesce(h.valid_from, {RUN_TS_SQL}) AS valid_from,
+       h.valid_to, coalesce(products, 0) AS products
+FROM member_history h FULL JOIN counted USING (kind, member)"""
+
 ORACLE = {
+    "stale_silver_products": STALE_SILVER_PRODUCTS,
+    "healthier_alternatives": HEALTHIER_ALTERNATIVES,
+    "rebuild_product_history": REBUILD_PRODUCT_HISTORY,
+    "retract_load_batch": RETRACT_LOAD_BATCH,
+    "fact_by_product_version": FACT_BY_PRODUCT_VERSION,
+    "fact_reference_check": FACT_REFERENCE_CHECK,
+    "member_alias_candidates": MEMBER_ALIAS_CANDIDATES,
+    "member_aliases": MEMBER_ALIASES,
     "clean_raw_products": CLEAN_RAW_PRODUCTS,
     "build_silver_products": SILVER_PRODUCTS,
     "explode_brands": WAREHOUSE_CTES + "SELECT * FROM stg_brands",

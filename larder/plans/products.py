@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.operators.explode import split_elements
-from larder.plans.oracle import SILVER_CANDIDATES, SILVER_PRODUCTS, STAGED
 from larder.plans.silver import build_silver_products, raw_products, silver_candidates
 from larder.schemas import LINEAGE_FIELDS
 from larder.session import materialize
@@ -114,28 +113,3 @@ def ingredient_usage(spark: SparkSession, folder: str) -> DataFrame:
 def healthier_alternatives(spark: SparkSession, folder: str) -> DataFrame:
     """Up to three better graded products for each product graded C to E."""
     return better_graded(materialize(build_silver_products(spark, folder), "silver"))
-
-
-# DuckDB statements of the same results, which the tests compare.
-
-STALE_SILVER_PRODUCTS = f"""
-WITH c AS (SELECT * EXCLUDE (id), key_id AS id, nullif(regexp_extract(_source_file, '{CRAWL_DAY}', 2), '') AS day FROM ({SILVER_CANDIDATES})),
-kept AS (SELECT id, day AS kept_day FROM c
-         QUALIFY row_number() OVER (PARTITION BY id ORDER BY _batch_id DESC, _source_file DESC, _ingest_seq DESC) = 1)
-SELECT id, kept_day, max(day) AS newest_day, count(*) AS newer_rows
-FROM c JOIN kept USING (id) WHERE day > kept_day GROUP BY id, kept_day"""
-
-HEALTHIER_ALTERNATIVES = f"""
-WITH silver AS ({SILVER_PRODUCTS}),
-category AS (SELECT DISTINCT product_id, category_name AS name FROM ({STAGED['category']})),
-country AS (SELECT DISTINCT product_id, country_code AS name FROM ({STAGED['country']})),
-pairs AS (
-  SELECT DISTINCT a.id AS product_id, b.id AS alternative_id, b.nutriscore_grade AS alternative_grade,
-         b.sugars_100g, b.energy_100g
-  FROM silver a JOIN category ca ON ca.product_id = a.id JOIN category cb ON cb.name = ca.name
-  JOIN silver b ON b.id = cb.product_id AND b.nutriscore_grade < a.nutriscore_grade
-  WHERE a.nutriscore_grade >= 'C' AND EXISTS (
-    SELECT 1 FROM country ka JOIN country kb ON ka.name = kb.name WHERE ka.product_id = a.id AND kb.product_id = b.id))
-SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY alternative_grade, sugars_100g NULLS LAST,
-       energy_100g NULLS LAST, alternative_id))::INT AS rank, alternative_id, alternative_grade
-FROM pairs QUALIFY rank <= 3"""

@@ -24,6 +24,7 @@ from larder import catalog
 from larder.config import RUN_TS
 from larder.operators.scd2 import add_new_members, require_unique_keys, scd2_merge
 from larder.plans import dimensional, silver, staging
+from larder.plans.aliases import apply_aliases
 from larder.plans.monitoring import column_checks_of
 from larder.schemas import PRODUCT_TRACKED
 from larder.session import new_work_dir
@@ -41,12 +42,15 @@ class RunTimeError(ValueError):
 
 
 def refresh(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: datetime,
-            product_history: DataFrame, member_history: DataFrame, concurrent: bool = True) -> DataFrame:
+            product_history: DataFrame, member_history: DataFrame, concurrent: bool = True,
+            aliases: DataFrame | None = None) -> DataFrame:
     """Run one refresh into ``store``; returns ``table_name, rows`` of the tables written.
 
     The histories merged into are the store's latest versions when it has
     them, else the given seed histories.  ``concurrent`` writes the tables
-    of a layer from parallel threads.
+    of a layer from parallel threads.  ``aliases`` (see ``aliases.alias_map``)
+    merges spelling variants in the staged lists, from which the histories,
+    dimensions, bridges and the fact follow.
     """
     if store.has_later_run(run_ts):
         raise RunTimeError(f"run time {run_ts} precedes the last run of the store")
@@ -70,11 +74,15 @@ def refresh(spark: SparkSession, raw: DataFrame, store: TableStore, run_ts: date
     plural = {"brand": "brands", "category": "categories", "country": "countries"}
     silver_df = put("silver_products", silver.silver_products(raw, run_ts))
     require_unique_keys(silver_df, "id")
+    lists = {k: staging.staged_list(silver_df, k) for k in kinds}
+    members = staging.members_of(silver_df, run_ts)
+    if aliases is not None:
+        lists = {k: apply_aliases(names, aliases, k, staging.LISTS[k][1]) for k, names in lists.items()}
+        members = apply_aliases(members, aliases).distinct()
     second = layer({
-        **{f"stg_{plural[k]}": staging.staged_list(silver_df, k) for k in kinds},
+        **{f"stg_{plural[k]}": names for k, names in lists.items()},
         "snap_products": scd2_merge(product_history, silver_df, "id", PRODUCT_TRACKED, run_ts),
-        "snap_members": add_new_members(member_history, staging.members_of(silver_df, run_ts),
-                                        ["kind", "member"], run_ts),
+        "snap_members": add_new_members(member_history, members, ["kind", "member"], run_ts),
     })
     staged = {k: second[f"stg_{plural[k]}"] for k in kinds}
     third = layer({

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.config import RUN_TS
@@ -43,18 +43,27 @@ def _tag(kind: str, name: str):
     return lambda e: F.struct(F.lit(kind).alias("kind"), e.alias(name))
 
 
+def listed_members() -> Column:
+    """The elements of a silver row's three lists as one array of (kind, member) pairs."""
+    return F.flatten(F.array(*[
+        F.transform(split_elements(F.col(list_col)), _tag(kind, "member"))
+        for kind, (list_col, _) in LISTS.items()
+    ]))
+
+
+def cleaned_member(name: Column) -> Column:
+    """A list element cleaned by the rule of its list; the row's ``kind`` says which."""
+    return (F.when(F.col("kind") == "country", text.clean_country_list(name))
+            .otherwise(text.clean_label_list(name)))
+
+
 def members_of(silver: DataFrame, run_ts: datetime = RUN_TS) -> DataFrame:
     """Distinct ``(kind, member)`` over all three lists, stamped ``loaded_at``.
 
-    One pass over silver and one shuffle: the three lists become one array of
-    (kind, element) pairs, exploded and deduplicated together.  Partial
-    aggregation collapses a hot member within each map task.
+    One pass over silver and one shuffle.  Partial aggregation collapses a hot member within each
+    map task.
     """
-    pairs = F.flatten(F.array(*[
-        F.transform(split_elements(F.col(list_col)), _tag(kind, "member"))
-        for kind, (list_col, _) in LISTS.items()
-    ]))
-    return (silver.select(F.inline(pairs)).distinct()
+    return (silver.select(F.inline(listed_members())).distinct()
             .withColumn("loaded_at", F.lit(run_ts).cast("timestamp")))
 
 
@@ -71,9 +80,7 @@ def spelling_variants(raw: DataFrame) -> DataFrame:
         for kind, (list_col, _) in LISTS.items()
     ]))
     exploded = raw.select(F.inline(pairs))
-    member = (F.when(F.col("kind") == "country", text.clean_country_list("spelling"))
-              .otherwise(text.clean_label_list("spelling")))
-    return (exploded.withColumn("member", member).where(F.col("member") != "")
+    return (exploded.withColumn("member", cleaned_member(F.col("spelling"))).where(F.col("member") != "")
             .groupBy("kind", "member", "spelling").agg(F.count(F.lit(1)).alias("occurrences")))
 
 

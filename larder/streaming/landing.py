@@ -59,7 +59,8 @@ def load_micro_batch(batch: DataFrame, owner: str, landing_root: str, state: Loa
         return
     if not planned:
         plan_batch(files, state, batch_id, owner)
-    typed = landing.tolerant_types(landing.data_records(records))
+    # accepted and rejected rows come from one parse
+    typed = materialize(landing.tolerant_types(landing.data_records(records)), "typed-records")
     write_batch(typed, state, batch_id, files, loaded_at or datetime.now(timezone.utc))
 
 

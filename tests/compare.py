@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 import duckdb
 
 TABLES = ["products_raw", "api_pages", "fetch_attempts", "crawl_manifest", "landed_files",
-          "load_log", "product_history", "member_history"]
+          "load_log", "product_history", "member_history", "fact_archive", "curated_aliases"]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

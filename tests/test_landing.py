@@ -191,3 +191,37 @@ def test_field_counts_and_paths(spark, work_dir):
         ("d one/product_part_1.csv", n) for n in (2, 10, 11)]
     found = landing.validate_files(listing_of(spark, work_dir), records).select("path", "long_records").collect()
     assert [tuple(r) for r in found] == [("d one/product_part_1.csv", 1)]
+
+
+ODD_NAMES = [f"d/product_part_{name}.csv" for name in (
+    "a[1]", "{b,c}", "*", "?", "a b", "100%25", "a+b", "back\\slash", "é", "x=1,y#z")]
+
+
+@pytest.mark.parametrize("files_per_group", [1, 100])
+def test_any_file_name_loads_once(spark, work_dir, monkeypatch, files_per_group):
+    """Names that a reader could take for patterns, loaded in groups of any size."""
+    root, state = os.path.join(work_dir, "in"), ingest.LoadState(os.path.join(work_dir, "state"))
+    for i, name in enumerate(ODD_NAMES):
+        write(root, name, HEADER + f"{i},c,n,,,,,,1,1\n")
+    whole = ingest.load_planned
+    monkeypatch.setattr(ingest, "load_planned", lambda *args: whole(*args, files_per_group=files_per_group))
+    rows = ingest.run_load(spark, root, state, batch_id=1).collect()
+    assert {r._source_file: int(r.id) for r in rows} == {name: i for i, name in enumerate(ODD_NAMES)}
+    assert len(rows) == len(ODD_NAMES) and ingest.run_load(spark, root, state, batch_id=2).count() == 0
+
+
+def test_retracted_batch_can_be_loaded_again(spark, work_dir):
+    root, state = os.path.join(work_dir, "in"), ingest.LoadState(os.path.join(work_dir, "state"))
+    write(root, "d/product_part_1.csv", HEADER + "1,c,faulty,,,,,,1,1\n")  # made-up record
+    ingest.run_load(spark, root, state, batch_id=1)
+    write(root, "d/product_part_2.csv", HEADER + "2,c,n,,,,,,1,1\n")
+    ingest.run_load(spark, root, state, batch_id=2)
+    ingest.retract_batch(spark, state, 1)
+    assert [r.id for r in ingest.loaded_rows(spark, state).collect()] == ["2"]
+    assert [r.path for r in ingest.load_log(spark, state).collect()] == ["d/product_part_2.csv"]
+    with pytest.raises(ValueError):
+        ingest.run_load(spark, root, state, batch_id=1)
+    assert ingest.next_batch_id(spark, state, None) == 3
+    write(root, "d/product_part_1.csv", HEADER + "1,c,mended,,,,,,1,1\n")
+    assert [r.product_name for r in ingest.run_load(spark, root, state, batch_id=3).collect()] == ["mended"]
+    assert {(r.id, r._batch_id) for r in ingest.loaded_rows(spark, state).collect()} == {("1", 3), ("2", 2)}

@@ -4,8 +4,8 @@ import os
 
 import pytest
 
-from larder.plans import (crawl, history, identity, ingest, monitoring, oracle, refresh, reports, silver,
-                          staging, star)
+from larder.plans import (aliases, archive, crawl, history, identity, ingest, monitoring, oracle, products, refresh,
+                          replay, reports, silver, staging, star)
 
 from .compare import diff
 
@@ -69,6 +69,14 @@ QUERIES = {
     "warehouse_refresh": refresh.warehouse_refresh,
     "column_checks": monitoring.column_checks,
     "product_identity_clusters": identity.product_identity_clusters,
+    "stale_silver_products": products.stale_silver_products,
+    "healthier_alternatives": products.healthier_alternatives,
+    "rebuild_product_history": replay.rebuild_product_history,
+    "retract_load_batch": replay.retract_load_batch,
+    "fact_by_product_version": archive.fact_by_product_version,
+    "fact_reference_check": archive.fact_reference_check,
+    "member_alias_candidates": aliases.member_alias_candidates,
+    "member_aliases": aliases.member_aliases,
 }
 
 

@@ -1,21 +1,7 @@
-import os
-
 import pytest
 
 from larder.plans import products
 
-from .compare import diff
-
-
-@pytest.mark.parametrize("query, statement", [
-    (products.stale_silver_products, products.STALE_SILVER_PRODUCTS),
-    (products.healthier_alternatives, products.HEALTHIER_ALTERNATIVES),
-])
-def test_query_matches_statement(spark, data_dir, query, statement):
-    folder = os.path.join(data_dir, "sf0.01")
-    problems = diff(query(spark, folder), folder, statement)
-    assert not problems, "\n".join(problems)
-
 
 @pytest.mark.parametrize("text, names", [
     ("milk (skimmed, dried), _sugar_ , salt", ["milk", "sugar", "salt"]),

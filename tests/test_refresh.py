@@ -40,3 +40,17 @@ def test_failed_run_leaves_previous_tables(spark, work_dir):
         run(spark, store, raw=broken)
     assert store.latest("fact_nutrition")["version"] == before
     assert store.read("silver_products").count() == 4
+
+
+def test_refresh_with_aliases(spark, work_dir):
+    """Variants are merged before the history, so bridges, dimensions and the fact agree."""
+    store = TableStore(spark, os.path.join(work_dir, "wh"))
+    aliases = spark.createDataFrame([("brand", "nestle", "acme"), ("country", "ESPAA", "FRANCE")],
+                                    "kind string, spelling string, member string")
+    refresh.refresh(spark, raw_frame(spark, GOLDEN_RAW), store, RUN, empty_product_history(spark),
+                    empty_member_history(spark), aliases=aliases)
+    bridged = {(r.product_id, r.brand_name) for r in store.read("bridge_product_brand").collect()}
+    assert bridged == {("1", "acme"), ("2", "acme"), ("", "zed")}
+    assert {r.brand_name for r in store.read("dim_brand").collect()} == {"acme", "zed"}
+    assert store.read("fact_nutrition").where("brand_sk is null").count() == 1  # the product without brands
+    assert store.read("bridge_product_country").where("product_id = '1'").count() == 1

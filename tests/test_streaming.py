@@ -70,3 +70,12 @@ def test_stream_after_batch_load_keeps_everything(spark, work_dir):
     assert sorted(r.id for r in spark.read.parquet(state.raw_path).collect()) == ["1", "2", "4"]
     assert spark.read.parquet(state.quarantine_path).count() == 1
     assert load_log(spark, state).groupBy("path").count().where("count = 1").count() == 3
+
+
+def test_stream_takes_any_file_name(spark, work_dir):
+    root, state = os.path.join(work_dir, "in"), LoadState(os.path.join(work_dir, "state"))
+    names = [f"a/product_part_{n}.csv" for n in ("[1]", "{b,c}", "*", "?", "a b", "5%25")]
+    for i, name in enumerate(names):
+        write_file(root, name, f"{i},c,n,,,,,,1,1\n")
+    landing_stream.start_load(spark, root, state, os.path.join(work_dir, "ckpt")).awaitTermination()
+    assert {r._source_file for r in spark.read.parquet(state.raw_path).collect()} == set(names)
