@@ -23,13 +23,14 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from larder.llm.common import binary_array, chunks, documents, text_buffer
 
@@ -39,6 +40,8 @@ BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 WORD_END = b"\xff"
 # Distinct fragments remembered by one Python worker.
 CACHE_ENTRIES = 200_000
+# Fragments with characters beyond this one are rare; the library encodes them.
+LAST_LATIN = "\u024f"
 WHITE = (9, 10, 11, 12, 13, 32)
 
 
@@ -66,6 +69,7 @@ class Codec:
     """Encodes and decodes whole Arrow columns of text with one tokenizer file."""
 
     def __init__(self, spec: str):
+        self.spec = spec
         config = json.loads(spec)
         model = config["model"]
         suffix = model.get("end_of_word_suffix") or ""
@@ -123,6 +127,7 @@ class Codec:
             lead, last = raw[at - 1], raw[at]
             # U+00C0 to U+017F are letters but for the two signs U+00D7 and U+00F7
             letter = (lead >= 0xC3) & (lead <= 0xC5) & ~((lead == 0xC3) & ((last == 0x97) | (last == 0xB7)))
+            letter &= ~((lead == 0xC4) & (last == 0xB0))  # in lower case, the dotted I ends with a sign of its own
             mark[at[letter] + 1] = True
         edges = np.zeros(len(raw) + 1, bool)
         edges[offsets] = True
@@ -145,12 +150,21 @@ class Codec:
         elif fragment in self.special:
             ids = [self.special[fragment]]
         elif self.suffix:
-            text = unicodedata.normalize("NFC", fragment.decode()).replace("Σ", "σ").lower()
-            ids = [i for word in self.pattern.findall(text) for i in merge(word.encode() + WORD_END)]
+            text = fragment.decode()
+            if max(text) > LAST_LATIN:
+                ids = self.library.encode(text, add_special_tokens=False).ids
+            else:
+                text = unicodedata.normalize("NFC", text).lower()
+                ids = [i for word in self.pattern.findall(text) for i in merge(word.encode() + WORD_END)]
         else:
             ids = self.merger.encode_ordinary(fragment.decode())
         return array("I", ids).tobytes()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """For characters that Python's Unicode tables may know in another version than the library's."""
+        return Tokenizer.from_str(self.spec)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the offsets where each text's ids begin."""
         raw, offsets = text_buffer(texts)

@@ -101,3 +101,15 @@ def test_empty_tables(spark):
     path = new_work_dir(spark, "tokens")
     token_files.write_token_files(none, spec, path)
     assert token_files.token_file_summary(spark, path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_kind_of_character(name):
+    """Alone, within words and before signs; capitals whose lower case has more characters among them."""
+    spec = bpe.read_tokenizer(name)
+    codec, library = bpe.Codec(spec), Tokenizer.from_str(spec)
+    signs = [chr(c) for c in [*range(0x600), *range(0x600, 0xD800, 41), *range(0xE000, 0x20000, 97)]]
+    texts = ["TÜRKİYE EKONOMİSİ.", *[f"{c} aB{c}.cd {c}{c}! E{c}" for c in signs]]
+    ids, ends = codec.encode(pa.array(texts))
+    for i, expected in enumerate(library.encode_batch(texts, add_special_tokens=False)):
+        assert ids[ends[i]:ends[i + 1]].tolist() == expected.ids, texts[i]
