@@ -25,7 +25,8 @@ FOLDS, HELD_OUT = 4, 2
 EXCERPT_CHARS = 400
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 2048
-MIN_MARGIN = 0.001
+# Of learned languages, one text in a hundred or fewer has so narrow a margin; of others, most.
+MIN_MARGIN = 0.01
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 FIELDS = "lang string, score double, margin double, rejected boolean"
 
@@ -34,7 +35,9 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = 400) -> dict[str, by
     """A raw-content dictionary per value of ``lang``, from about ``excerpts`` documents each.
 
     The excerpts are 400 characters from a random place of documents chosen by a hash of their
-    id; this bounds what is gathered here.  Rows without text or language are passed over.
+    id; this bounds what is gathered here.  They fill the dictionary in the order of another hash,
+    so which ones fit has nothing to do with where a document stands in the corpus.  Rows without
+    text or language are passed over.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -45,7 +48,7 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = 400) -> dict[str, by
     start = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1) + 1
     rows = (labelled.where(draw < share[F.col("lang")] * (1 << 20))
             .select("lang", "doc_id", F.substring(F.col("text"), start.cast("int"), F.lit(EXCERPT_CHARS)).alias("text"))
-            .orderBy("doc_id", "text").collect())
+            .orderBy(F.xxhash64("doc_id", F.lit(3)), "text").collect())
     found: dict[str, list[str]] = {}
     for row in rows:
         found.setdefault(row["lang"], []).append(row["text"])
@@ -53,8 +56,12 @@ def learn_dictionaries(labelled: DataFrame, excerpts: int = 400) -> dict[str, by
 
 
 def _letters(text: str) -> bytes:
-    """The text's words in lower case: digits and signs say nothing about the language."""
-    return NOT_LETTERS.sub(" ", text.lower()).encode()
+    """The text's words in lower case: digits and signs say nothing about the language.
+
+    Empty if the text has no letter; numerals such as one half or Roman four are none.
+    """
+    words = NOT_LETTERS.sub(" ", text.lower())
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 @lru_cache(maxsize=2)
@@ -90,7 +97,7 @@ def classify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str], n
         for a, b in zip(ends, ends[1:], strict=False):
             body = _letters(whole[a:b].decode())
             lang, score, margin = UNDETERMINED, 0.0, 0.0
-            if names and body.strip():
+            if names and body:
                 blocks = [body[i:i + BLOCK_BYTES] for i in range(0, len(body), BLOCK_BYTES)]
                 sizes = np.array([sum(len(c.compress(x)) for x in blocks) for c in compressors], float)
                 best = int(sizes.argmin())

@@ -40,12 +40,15 @@ def test_language_on_held_out_documents(tables):
 
 
 def test_undetermined_language(spark, tables):
-    odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 !! 3", "x")],
+    odd = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "12 !! 3", "x"), (4, "½ ² ① Ⅳ", "x")],
                                 "doc_id long, text string, language string")
     learned = language.learn_dictionaries(tables["documents"])
     rows = language.classify(odd, learned, ["doc_id"], "of").select("of.*").collect()
     assert {(r.lang, r.score, r.rejected) for r in rows} == {("und", 0.0, True)}
     assert language.learn_dictionaries(odd.selectExpr("doc_id", "text", "cast(null as string) lang")) == {}
+    unlearned = spark.createDataFrame([(1, "Русский язык — один из восточнославянских языков. " * 20)],
+                                      "doc_id long, text string")
+    assert language.classify(unlearned, learned, ["doc_id"], "of").select("of.rejected").first()[0]
 
 
 def test_word_frequencies_and_likelihood(spark):
