@@ -163,13 +163,16 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The documents without copies: of equal texts the one with the largest id stays.
 
-    All columns are kept.  Rows that repeat an id stay together if that id is kept.
+    All columns are kept.  Of rows that repeat both id and text, as after loading a file twice, one
+    stays.
     """
     key = unused_name(docs, "keep_id")
     # written first: digesting and indexing in one task would take two Python workers for it
     digests = materialize(text_digests(docs), "digests")
-    kept = live_digests(digests).select(F.col("keep_id").alias(key))
-    return docs.join(kept, docs["doc_id"] == kept[key], "left_semi")
+    # the list of ids grows with the corpus, so it is merged with the documents at any size, never broadcast
+    kept = live_digests(digests).select(F.col("keep_id").alias(key)).hint("merge")
+    # the join leaves the rows of an id together, so dropping repeated ones takes no further shuffle
+    return docs.join(kept, docs["doc_id"] == kept[key], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

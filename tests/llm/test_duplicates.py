@@ -112,3 +112,12 @@ def test_similarity_at_the_threshold():
         b = np.concatenate([np.arange(shared), 10_000 + np.arange(own - own // 2)])
         assert near_dup.similarity(a, b) == 0.8
         assert near_dup.similarity(a, np.append(b, 20_000)) < 0.8
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    """Made-up rows that repeat id and text; other columns don't matter."""
+    rows = [(1, "A text", "x"), (1, "A text", "y"), (2, "a text", "x"), (2, "a text", "x"), (3, None, "x"), (3, None, "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, keep_id string")
+    kept = exact_dup.drop_exact_copies(table)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(doc_id") <= 1
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(2, "a text"), (3, None)]
