@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder import catalog
 from larder.config import RUN_TS
 from larder.functions import text
 from larder.operators.dedup import newest_per_key
 from larder.operators.quality import key_checks, repeated_keys
 from larder.plans.silver import raw_products
 from larder.plans.warehouse import Warehouse, for_star, from_folder
-from larder.schemas import LINEAGE_FIELDS, PRODUCT_FIELDS, TEXT_FIELDS
+from larder.schemas import LINEAGE_FIELDS, PRODUCT_FIELDS, PRODUCT_TRACKED, TEXT_FIELDS
 
 
 def duplicate_report(raw: DataFrame, silver: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -29,10 +30,53 @@ def duplicate_report(raw: DataFrame, silver: DataFrame, dim_product: DataFrame)
     return reduce(DataFrame.unionByName, parts).orderBy(F.col("duplicate_count").desc())
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` as a view; it is recomputed on each read."""
-    df.createOrReplaceTempView(name)
-    return df
+def live_duplicate_report(spark: SparkSession, raw_path: str, history_path: str,
+                          name: str = "duplicate_check_report") -> DataFrame:
+    """Publish the report as a view over two Parquet tables; returns the view.
+
+    The view is defined in SQL, which Spark resolves anew on each read: it lists the files again and
+    so sees rows that were added since.  (A view of a DataFrame keeps the files it was made with.)
+    The statement gives the rows of ``duplicate_report`` for the tables as they are then.
+    """
+    letters = "".join(text.VIETNAMESE_FOLD.values())
+    plain = "".join(base * len(marked) for base, marked in text.VIETNAMESE_FOLD.items())
+    grades = ", ".join(f"'{g}'" for g in text.GRADES)
+    same = " AND ".join(f"h.{c} <=> s.{c}" for c in PRODUCT_TRACKED)
+
+    def table(path: str) -> str:
+        return "parquet.`" + path.replace("`", "``") + "`"
+
+    def repeated(label: str, key: str, source: str) -> str:
+        return (f"SELECT '{label}' AS check_type, {key} AS key_value, count(*) AS occurrence_count, "
+                f"count(*) - 1 AS duplicate_count FROM {source} GROUP BY {key} HAVING count(*) > 1")
+
+    spark.sql(rf"""
+        CREATE OR REPLACE TEMPORARY VIEW {name} AS
+        WITH raw AS (SELECT * FROM {table(raw_path)}),
+        open_versions AS (SELECT * FROM {table(history_path)} WHERE valid_to IS NULL),
+        named AS (
+            SELECT coalesce(trim(id), '') AS id, coalesce(trim(lower(code)), '') AS code,
+                   trim(regexp_replace(regexp_replace(translate(product_name, '{letters}', '{plain}'),
+                        r'[^a-zA-Z0-9\s\-]', ''), r'\s+', ' ')) AS product_name,
+                   coalesce(trim(regexp_replace(translate(lower(ingredients_text), '{letters}', '{plain}'),
+                        r'\s+', ' ')), '') AS ingredients_text,
+                   CASE WHEN trim(upper(nutriscore_grade)) IN ({grades}) THEN trim(upper(nutriscore_grade)) END
+                        AS nutriscore_grade,
+                   row_number() OVER (PARTITION BY coalesce(trim(id), '')
+                        ORDER BY _batch_id DESC, _source_file DESC, _ingest_seq DESC) AS place
+            FROM raw WHERE trim(product_name) <> '' AND translate(product_name, '{letters}', '{plain}')
+                 RLIKE r'[a-zA-Z0-9\-]'),
+        silver AS (SELECT * FROM named WHERE place = 1),
+        current_products AS (
+            SELECT h.id FROM open_versions h LEFT JOIN silver s ON h.id = s.id WHERE s.id IS NULL OR ({same})
+            UNION ALL
+            SELECT s.id FROM silver s LEFT ANTI JOIN open_versions h ON h.id = s.id AND {same})
+        {repeated('RAW - By ID', 'id', 'raw')}
+        UNION ALL {repeated('RAW - By Code', 'code', "raw WHERE code <> ''")}
+        UNION ALL {repeated('SILVER - By ID', 'id', 'silver')}
+        UNION ALL {repeated('GOLD - By Product SK', 'md5(id)', 'current_products')}
+        ORDER BY duplicate_count DESC""")
+    return spark.table(name)
 
 
 def row_counts(labelled: list[tuple[str, DataFrame]]) -> DataFrame:
@@ -151,11 +195,10 @@ def spelling_collisions(raw: DataFrame) -> DataFrame:
 
 # Entry points over a catalog folder.
 
-def duplicate_check_report(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
-    """Repeated keys in the raw, silver and gold layers, published as a view."""
-    w = for_star(spark, folder, run_ts)
-    return publish_view(duplicate_report(w.raw, w.silver_products, w.dim_product),
-                        "duplicate_check_report")
+def duplicate_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys in the raw, silver and gold layers, published as a view that is recomputed on each read."""
+    return live_duplicate_report(spark, catalog.table_path(folder, "products_raw"),
+                                 catalog.table_path(folder, "product_history"))
 
 
 def layer_row_counts(spark: SparkSession, folder: str, run_ts: datetime = RUN_TS) -> DataFrame:
