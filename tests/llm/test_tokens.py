@@ -89,10 +89,42 @@ def test_packing_keeps_every_id_once(spark):
 def test_packing_puts_related_texts_together():
     """The neighbour that shares the seed's ids comes first."""
     runs = [np.array([1, 2, 3, 4]), np.array([9, 8, 7, 6]), np.array([1, 2, 3, 5])]
-    placed = [run for run, _, _, sequence, _ in packing.pack_runs(runs, window=8) if sequence == 0]
+    rarity = packing.inverse_frequency(np.bincount(np.concatenate(runs)), len(runs))
+    placed = [run for run, _, _, sequence, _ in packing.pack_runs(runs, rarity, window=8) if sequence == 0]
     assert placed == [0, 2]
 
 
+def related_share(spark, count):
+    """Share of pairs packed into one sequence; made-up texts that share twelve names and much common wording."""
+    draw, syllables = random.Random(count), [a + b for a in "bdfgklmnprstvz" for b in "aeiou"]
+    common = ["".join(draw.choices(syllables, k=2)) for _ in range(1000)]
+    texts = []
+    for _ in range(count // 2):
+        names = ["".join(draw.choices(syllables, k=5)).title() for _ in range(12)]
+        for _ in range(2):
+            words = names + draw.choices(common, k=60)
+            draw.shuffle(words)
+            texts.append(" ".join(words))
+    order = draw.sample(range(count), count)
+    table = spark.createDataFrame(list(zip(order, texts, strict=True)), "doc_id long, text string")
+    places = {}
+    for r in packing.pack_documents(table, bpe.read_tokenizer("byte_bpe_50k.json"), window=512).collect():
+        places.setdefault(r.doc_id, set()).add(r.sequence_id)
+    return sum(bool(places[a] & places[b]) for a, b in zip(order[::2], order[1::2], strict=True)) / (count // 2)
+
+
+def test_related_texts_meet_in_corpora_of_any_size(spark):
+    small, large = related_share(spark, 1000), related_share(spark, 8000)
+    assert large > 0.75 * small and large > 0.3, (small, large)
+
+
+def test_holders_of_token_ids(spark):
+    runs = [[1, 1, 5], [5], None, [70, 1]]
+    table = spark.createDataFrame([(None if r is None else np.array(r, "<u4").tobytes(),) for r in runs], "ids binary")
+    found = packing.holders_of(table)
+    assert {i: int(n) for i, n in enumerate(found) if n} == {1: 2, 5: 2, 70: 1}
+
+
 def test_empty_tables(spark):
     spec = bpe.read_tokenizer("byte_bpe_50k.json")
     none = docs(spark, ["x"]).where("false")
