@@ -16,7 +16,7 @@ frequencies are those of all remainders; their number is bounded by the
 vocabulary.
 
 Shards hold about ``shard_docs`` documents whatever the corpus size, so the
-work grows with the input and no task sees more than a few shards at a time.
+work grows with the input and no task holds more than one shard at a time.
 """
 
 from __future__ import annotations
@@ -151,6 +151,18 @@ def pack_runs(runs: list[np.ndarray], rarity: np.ndarray, window: int = WINDOW,
         sequence += 1
 
 
+def shards(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of all frames in their order, ``size`` at a time."""
+    held = None
+    for frame in frames:
+        held = frame if held is None else pd.concat([held, frame])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held is not None and len(held):
+        yield held
+
+
 def pack_documents(docs: DataFrame, spec: str, window: int = WINDOW, shard_docs: int = 1024,
                    end_id: int = SEPARATOR_ID) -> DataFrame:
     """One row per piece: its document and start there, its length, and its place in a sequence.
@@ -190,32 +202,23 @@ def pack_documents(docs: DataFrame, spec: str, window: int = WINDOW, shard_docs:
             own := np.frombuffer(run, "<u4"))[ranks[:, own].argmin(axis=1)].astype(np.int32))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = list(frames)
-        if not held:
-            return
-        rows = pd.concat(held)
         sequence = TaskContext.get().partitionId() << 32
-        full, rest = rows[rows.ids.isna()], rows[rows.ids.notna()]
-        yield pd.DataFrame({"doc_id": full.doc_id, "start": full.start, "length": full.length, "ids_crc32": full.crc,
-                            "doc_tokens": full.doc_tokens, "sequence_id": sequence + np.arange(len(full)),
-                            "offset": 0}).astype("int64")
-        sequence += len(full)
-        rest = rest.assign(topics=rest.topics.map(tuple)).sort_values(["topics", "doc_id", "start"], kind="stable")
-        shards = max(1, round(len(rest) / shard_docs))  # ranges of rows are drawn from samples and vary in size
-        for shard in range(shards):
-            part = rest[len(rest) * shard // shards:len(rest) * (shard + 1) // shards]
-            runs = [np.frombuffer(x, "<u4") for x in part.ids]
-            doc, start, tokens = part.doc_id.to_numpy(), part.start.to_numpy(), part.doc_tokens.to_numpy()
-            packed = [(doc[run], start[run] + s, n, zlib.crc32(runs[run][s:s + n]), tokens[run], sequence + at, offset)
-                      for run, s, n, at, offset in pack_runs(runs, rarity, window)]
-            if packed:
-                sequence = packed[-1][5] + 1
-                yield pd.DataFrame(packed, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
-                                                    "sequence_id", "offset"]).astype("int64")
-
-    ranges = max(1, -(-pieces.count() // shard_docs))
-    return (pieces.withColumn("topics", topics("ids")).repartitionByRange(ranges, "topics", "doc_id", "start")
-            .mapInPandas(pack, PIECES))
+        for rows in shards(frames, shard_docs):
+            full, rest = rows[rows.ids.isna()], rows[rows.ids.notna()]
+            packed = [(doc, start, window, crc, tokens, sequence + i, 0) for i, (doc, start, crc, tokens) in enumerate(
+                zip(full.doc_id, full.start, full.crc, full.doc_tokens, strict=True))]
+            sequence += len(full)
+            runs = [np.frombuffer(x, "<u4") for x in rest.ids]
+            doc, start, tokens = rest.doc_id.to_numpy(), rest.start.to_numpy(), rest.doc_tokens.to_numpy()
+            packed += [(doc[run], start[run] + s, n, zlib.crc32(runs[run][s:s + n]), tokens[run], sequence + at, offset)
+                       for run, s, n, at, offset in pack_runs(runs, rarity, window)]
+            sequence = packed[-1][5] + 1
+            yield pd.DataFrame(packed, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens",
+                                                "sequence_id", "offset"]).astype("int64")
+
+    place = ["topics", "doc_id", "start"]
+    return (pieces.withColumn("topics", topics("ids")).repartitionByRange(*place).sortWithinPartitions(*place)
+            .drop("topics").mapInPandas(pack, PIECES))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
