@@ -4,6 +4,9 @@ import hashlib
 import math
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from larder.llm import neighbours, warc
 from larder.session import new_work_dir
 
@@ -49,3 +52,23 @@ def test_top_k_equals_full_ranking(spark):
                         for i, v in whole.items() if i not in (query, 905))
         assert found[query] == ranked[:5]
     assert neighbours.top_k(usable.where("false"), usable.where("false")).count() == 0
+
+
+def test_top_k_sends_a_bounded_sample_to_the_driver(spark):
+    """Made-up vectors in many partitions and several blocks, whose pivots fit into 2 MB."""
+    wide = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda x: F.pmod(F.xxhash64(F.col("vec_id") % 5000, x), F.lit(401)) - 200)
+    vectors = spark.range(20_000, numPartitions=40).select(F.col("id").alias("vec_id")).select(
+        "vec_id", F.lit(32).alias("size"), wide.alias("vector"))
+    conf = spark.sparkContext._jsc.sc().conf()
+    before = conf.get("spark.driver.maxResultSize", "1g")
+    conf.set("spark.driver.maxResultSize", "2m")
+    try:
+        found = neighbours.top_k(vectors, vectors.where("vec_id % 1000 = 0")).orderBy("query_id", "rank").collect()
+    finally:
+        conf.set("spark.driver.maxResultSize", before)
+    rows = vectors.orderBy("vec_id").toPandas()
+    whole = np.stack(rows["vector"].to_numpy())
+    for query in range(0, 20_000, 1000):
+        scores = whole @ whole[query]
+        ranked = [i for i in np.lexsort((np.arange(len(scores)), -scores)).tolist() if i != query][:5]
+        assert [(r.vec_id, r.score) for r in found if r.query_id == query] == [(i, scores[i]) for i in ranked]
