@@ -29,6 +29,15 @@ from larder.sources import landing
 FILES_PER_BATCH = 1000
 
 
+def batch_size(files: int, batches: int = 8, least: int = 4) -> int:
+    """Files per micro-batch that load a backlog of ``files`` in about ``batches`` steps.
+
+    Each micro-batch has a fixed cost, so their number shouldn't follow the backlog; only a backlog
+    of many times ``FILES_PER_BATCH`` takes more of them.
+    """
+    return min(FILES_PER_BATCH, max(least, -(-files // batches)))
+
+
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Records of new landing files, with their file and scan position."""
     reader = (spark.readStream.schema(landing.RECORD_SCHEMA).options(**landing.READ_OPTIONS)
@@ -53,14 +62,14 @@ def load_micro_batch(batch: DataFrame, owner: str, landing_root: str, state: Loa
     records = records.where(F.col("path").rlike(f"^(?:{pattern})$"))
     done_elsewhere = (load_log(spark, state, seed_log).where(F.col("batch_id") != batch_id)
                       .select("path"))
-    records = records.join(done_elsewhere, "path", "left_anti")
-    files = materialize(records.select("path").distinct(), "batch-files")
-    if not files.take(1):
+    # the files and their accepted and rejected rows come from one parse
+    records = materialize(records.join(done_elsewhere, "path", "left_anti"), "batch-records")
+    if not records.take(1):
         return
+    files = records.select("path").distinct()
     if not planned:
         plan_batch(files, state, batch_id, owner)
-    # accepted and rejected rows come from one parse
-    typed = materialize(landing.tolerant_types(landing.data_records(records)), "typed-records")
+    typed = landing.tolerant_types(landing.data_records(records))
     write_batch(typed, state, batch_id, files, loaded_at or datetime.now(timezone.utc))
 
 

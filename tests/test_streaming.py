@@ -79,3 +79,17 @@ def test_stream_takes_any_file_name(spark, work_dir):
         write_file(root, name, f"{i},c,n,,,,,,1,1\n")
     landing_stream.start_load(spark, root, state, os.path.join(work_dir, "ckpt")).awaitTermination()
     assert {r._source_file for r in spark.read.parquet(state.raw_path).collect()} == set(names)
+
+
+def test_number_of_micro_batches_does_not_follow_the_backlog(spark, work_dir):
+    """A longer backlog makes larger micro-batches, and every file is loaded once."""
+    assert [landing_stream.batch_size(n) for n in (0, 11, 803, 10**6)] == [4, 4, 101, landing_stream.FILES_PER_BATCH]
+    root, state = os.path.join(work_dir, "landing"), LoadState(os.path.join(work_dir, "state"))
+    for i in range(60):
+        write_file(root, f"a/product_part_{i}.csv", f"{i},c,n,,,,,,1,1\n" if i else "")
+    landing_stream.start_load(spark, root, state, os.path.join(work_dir, "ckpt"),
+                              files_per_batch=landing_stream.batch_size(60)).awaitTermination()
+    raw = spark.read.parquet(state.raw_path)
+    assert sorted(int(r.id) for r in raw.collect()) == list(range(1, 60))
+    assert raw.select("_batch_id").distinct().count() == 8
+    assert load_log(spark, state).count() == 60
