@@ -56,7 +56,8 @@ def test_top_k_equals_full_ranking(spark):
 
 def test_top_k_sends_a_bounded_sample_to_the_driver(spark):
     """Made-up vectors in many partitions and several blocks, whose pivots fit into 2 MB."""
-    wide = F.transform(F.sequence(F.lit(1), F.lit(32)), lambda x: F.pmod(F.xxhash64(F.col("vec_id") % 5000, x), F.lit(401)) - 200)
+    wide = F.transform(F.sequence(F.lit(1), F.lit(32)),
+                       lambda x: F.pmod(F.xxhash64(F.col("vec_id") % 5000, x), F.lit(401)) - 200)
     vectors = spark.range(20_000, numPartitions=40).select(F.col("id").alias("vec_id")).select(
         "vec_id", F.lit(32).alias("size"), wide.alias("vector"))
     conf = spark.sparkContext._jsc.sc().conf()

@@ -93,6 +93,26 @@ def test_copies_among_pages_of_one_template(spark):
     assert sum(found[i] != i - i % 2 for i in range(len(texts))) <= 0.01 * len(texts)
 
 
+def test_copies_that_share_every_part_with_many_texts(spark):
+    """Made-up pages built from common parts: a page and its copy differ in one part, others in two or more."""
+    draw = random.Random(5)
+
+    def words(count):
+        return [str(draw.random()) for _ in range(count)]
+
+    template, parts = [words(75) for _ in range(4)], [[words(25) for _ in range(6)] for _ in range(4)]
+    chosen = []
+    for _ in range(5000):
+        page = [draw.randrange(6) for _ in range(4)]
+        copy = [*page[:3], (page[3] + 1) % 6]
+        if all(sum(x != y for x, y in zip(new, old, strict=True)) > 1 for new in (page, copy) for old in chosen):
+            chosen += [page, copy]
+    texts = [" ".join(w for slot in range(4) for w in template[slot] + parts[slot][page[slot]]) for page in chosen]
+    assert len(texts) > 100
+    found = {r.doc_id: r.group_id for r in near_dup.near_groups(docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_alignment_equals_dynamic_programming():
     draw = np.random.default_rng(1)
     for _ in range(200):
