@@ -113,6 +113,26 @@ def test_copies_that_share_every_part_with_many_texts(spark):
     assert found == {i: i - i % 2 for i in range(len(texts))}
 
 
+def test_far_variants_of_one_text_are_not_all_paired(spark):
+    """Made-up variants of one text: 300 near it, 150 too far from all others, and a copy of every tenth of these."""
+    draw = random.Random(6)
+    original = [str(draw.getrandbits(60)) for _ in range(150)]
+
+    def variant(words, places):
+        return [str(draw.getrandbits(60)) if i in places else w for i, w in enumerate(words)]
+
+    near = [variant(original, [draw.randrange(150)]) for _ in range(300)]
+    far = [variant(original, [30 * part + draw.randrange(5, 25) for part in range(5)]) for _ in range(150)]
+    rows = enumerate(" ".join(words) for words in near + far + [variant(words, [0]) for words in far[::10]])
+    by_mark = near_dup._members(near_dup.marked(spark.createDataFrame(rows, "node long, text string")))
+    groups = spark.range(300).selectExpr("id AS node", "0L AS component")
+    # all that meet in the rare marks of two texts are paired before, so here these count as large, too
+    pairs = near_dup.pairs_between_groups(by_mark.withColumn("size", by_mark["size"] + near_dup.FEW), groups)
+    found = [(r.a, r.b) for r in pairs.collect()]
+    assert {(300 + 10 * i, 450 + i) for i in range(15)} <= set(found)
+    assert len(found) <= 465
+
+
 def test_alignment_equals_dynamic_programming():
     draw = np.random.default_rng(1)
     for _ in range(200):
